@@ -1,0 +1,35 @@
+"""Exactly-once side effects for micro-batches, keyed by batch id.
+
+``foreachBatch`` alone is at-least-once: a batch whose write committed just
+before a crash runs again on restart.  A marker written after the batch's
+output lets the replay recognise it and skip.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+def _marker(checkpoint: str, batch_id: int) -> str:
+    return f"{checkpoint.rstrip('/')}-landed/batch={batch_id}"
+
+
+def already_done(spark: SparkSession, checkpoint: str, batch_id: int) -> bool:
+    try:
+        spark.read.parquet(_marker(checkpoint, batch_id)).schema
+        return True
+    except Exception:
+        return False
+
+
+def run_once(spark: SparkSession, checkpoint: str, batch_id: int, action: Callable[[], None]) -> bool:
+    """Run ``action`` for ``batch_id`` unless a previous attempt completed it."""
+    if already_done(spark, checkpoint, batch_id):
+        return False
+    action()
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
+        _marker(checkpoint, batch_id)
+    )
+    return True
