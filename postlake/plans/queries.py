@@ -362,3 +362,85 @@ def keyword_overlap_query(spark: SparkSession, d: str) -> DataFrame:
 
 def author_activity_query(spark: SparkSession, d: str) -> DataFrame:
     return reports.author_activity(_summary(spark, d, serving=False))
+
+
+# ------------------------------------------------------------------ streams
+
+def _await(query) -> None:
+    query.awaitTermination()
+
+
+def stream_topic_to_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming.landing import start_topic_to_raw_lake
+    session.use_utc(spark)
+    w = session.work_dir(spark, "landing")
+    q = start_topic_to_raw_lake(spark, table_path(d, "post_messages"), f"{w}/raw", f"{w}/quarantine",
+                                f"{w}/checkpoint", f"{w}/counts")
+    q.processAllAvailable()
+    q.stop()
+    return lake.read_raw_lake(spark, f"{w}/raw")
+
+
+def stream_ingest_counts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming.landing import read_ingest_counts, start_topic_to_raw_lake
+    session.use_utc(spark)
+    w = session.work_dir(spark, "landing")
+    q = start_topic_to_raw_lake(spark, table_path(d, "post_messages"), f"{w}/raw", f"{w}/quarantine",
+                                f"{w}/checkpoint", f"{w}/counts")
+    q.processAllAvailable()
+    q.stop()
+    return read_ingest_counts(spark, f"{w}/counts")
+
+
+def stream_keyword_hour_counts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "keyword-hours")
+    _await(state.start_keyword_hour_counts(spark, table_path(d, "post_messages"), f"{w}/changes",
+                                           f"{w}/checkpoint"))
+    return state.keyword_hour_counts(spark, f"{w}/changes")
+
+
+def stream_sentiment_counts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "sentiment-counts")
+    _await(state.start_sentiment_counts(spark, table_path(d, "post_messages"), _stop_words(spark, d),
+                                        f"{w}/sink", f"{w}/checkpoint"))
+    return state.sentiment_counts(spark, f"{w}/sink")
+
+
+def stream_dedup_posts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "dedup")
+    _await(state.start_dedup_posts(spark, table_path(d, "post_messages"), f"{w}/sink", f"{w}/checkpoint"))
+    return spark.read.parquet(f"{w}/sink")
+
+
+def stream_author_sessions_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "sessions")
+    _await(state.start_author_sessions(spark, table_path(d, "post_messages"), f"{w}/snapshots",
+                                       f"{w}/checkpoint"))
+    return state.author_sessions(spark, f"{w}/snapshots")
+
+
+def stream_label_upserts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "label-upserts")
+    state.seed_label_table(_t(spark, d, "sentiment_current"), f"{w}/table")
+    _await(state.start_label_upserts(spark, table_path(d, "sentiment_updates"), f"{w}/table",
+                                     f"{w}/checkpoint"))
+    return keyed.read_latest(spark, f"{w}/table").select("id", "sentiment")
+
+
+def stream_clean_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.streaming import state
+    session.use_utc(spark)
+    w = session.work_dir(spark, "stream-clean")
+    _await(state.start_clean_raw_lake(spark, table_path(d, "raw_posts"), _stop_words(spark, d),
+                                      f"{w}/cleaned", f"{w}/checkpoint"))
+    return lake.read_cleaned_lake(spark, f"{w}/cleaned")
