@@ -302,3 +302,30 @@ def author_activity(summary: DataFrame) -> DataFrame:
         F.max("ts").alias("last_post"),
         F.countDistinct("kw").alias("keywords"),
     )
+
+
+def sample_per_keyword(summary: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
+    """Up to ``n`` distinct posts per keyword, each equally likely; the seed fixes the draw.
+
+    A seeded 64-bit hash of (keyword, id) orders each keyword's posts as a
+    random permutation; the first ``n`` are kept, so every n-subset is equally
+    likely.  The rank filter lets Spark cut each keyword to ``n`` rows per
+    partition before the shuffle, so a hot keyword ships little.
+    """
+    pairs = keyword_pairs(summary).withColumn("r", F.xxhash64(F.lit(seed), "keyword", "id"))
+    return top_k(pairs, ["keyword"], [F.col("r"), F.col("id")], n).select("keyword", "id")
+
+
+def mention_edges(summary: DataFrame) -> DataFrame:
+    """Author-to-mentioned edges, one per distinct pair per post, weighted by posts."""
+    pairs = summary.where(F.col("u.username").isNotNull()).select(
+        "id", F.lower("u.username").alias("src"), F.explode(mentions("u.text")).alias("dst")
+    ).where(F.col("src") != F.col("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def retweet_links(summary: DataFrame) -> DataFrame:
+    from postlake.functions.tokens import retweeted_name
+    return summary.where(F.col("u.username").isNotNull()).select(
+        F.lower("u.username").alias("a"), retweeted_name("u.text").alias("b")
+    ).where(F.col("b").isNotNull() & (F.col("a") != F.col("b")))

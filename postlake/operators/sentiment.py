@@ -14,7 +14,6 @@ from collections.abc import Callable
 import sys
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.shipping import ship_module
 from postlake.functions.text import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
@@ -66,17 +66,6 @@ def lexicon_model_factory() -> Callable[[np.ndarray], np.ndarray]:
     return predict
 
 
-def _ship_by_value(fn: Callable) -> None:
-    """Pickle a model factory defined in this package by value.
-
-    Python workers need not have this package installed; the factory (and the
-    module-level names it uses) travel with the task instead.
-    """
-    mod = sys.modules.get(getattr(fn, "__module__", "") or "")
-    if mod is not None and mod.__name__.split(".")[0] == __name__.split(".")[0]:
-        cloudpickle.register_pickle_by_value(mod)
-
-
 def classify(
     serving: DataFrame,
     make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
@@ -87,7 +76,9 @@ def classify(
     The text is cut in the JVM before it crosses to Python, so no row ships
     more than 512 characters to the model.
     """
-    _ship_by_value(make_model)
+    mod = getattr(make_model, "__module__", None)
+    if mod in sys.modules:
+        ship_module(mod)
     predict = predict_batch_udf(make_model, return_type=T.StringType(), batch_size=batch_size)
     return serving.select("id", model_text("cleaned_text").alias("model_text")).select(
         "id", predict("model_text").alias("sentiment")

@@ -444,3 +444,60 @@ def stream_clean_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
     _await(state.start_clean_raw_lake(spark, table_path(d, "raw_posts"), _stop_words(spark, d),
                                       f"{w}/cleaned", f"{w}/checkpoint"))
     return lake.read_cleaned_lake(spark, f"{w}/cleaned")
+
+
+# ------------------------------------------------------------------ graphs, similarity, sketches
+
+def mention_rank_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.operators.graph import pagerank
+    return pagerank(reports.mention_edges(_summary(spark, d, serving=False)))
+
+
+def retweet_communities_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.operators.graph import connected_components
+    return connected_components(reports.retweet_links(_summary(spark, d, serving=False)))
+
+
+def near_duplicate_posts_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.operators.similarity import near_duplicates
+    return near_duplicates(_serving(spark, d))
+
+
+def approx_heavy_terms_query(spark: SparkSession, d: str) -> DataFrame:
+    from postlake.operators.sketches import heavy_terms
+    return heavy_terms(_serving(spark, d))
+
+
+def sample_posts_per_keyword_query(spark: SparkSession, d: str, n: int = 100, seed: int = 42) -> DataFrame:
+    return reports.sample_per_keyword(_summary(spark, d, serving=False, unique=False), n, seed)
+
+
+# ------------------------------------------------------------------ training and the hourly run
+
+def rated_training_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Rated posts with the cleaned, stop-word-free text of their source post."""
+    words = _stop_words(spark, d)
+    posts = _t(spark, d, "source_posts").select(
+        "id", remove_stopwords(clean_text("rawContent"), words).alias("cleaned_text")
+    )
+    return _t(spark, d, "rated_posts").join(posts, "id")
+
+
+def train_sentiment_classifier_query(spark: SparkSession, d: str) -> DataFrame:
+    from pyspark.ml import PipelineModel
+    from postlake.operators.sentiment import apply_classifier, train_classifier
+    rated = rated_training_rows(spark, d)
+    model = train_classifier(rated.where(F.col("id") % 5 != 0))
+    path = session.work_dir(spark, "sentiment-model")
+    model.write().overwrite().save(path)
+    return apply_classifier(PipelineModel.load(path), _serving(spark, d))
+
+
+def hourly_run_query(spark: SparkSession, d: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    from postlake.plans.hourly import Stores, hourly_run
+    session.use_utc(spark)
+    w = session.work_dir(spark, "hourly")
+    stores = Stores.under(w)
+    stores.seed(spark, d)
+    return hourly_run(spark, stores, run_time, _keywords(spark, d), _stop_words(spark, d),
+                      source_posts=_t(spark, d, "source_posts"))
