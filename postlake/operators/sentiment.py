@@ -86,12 +86,17 @@ def classify(
 
 
 def training_pipeline(text_col: str = "cleaned_text", label_col: str = "sentiment") -> Pipeline:
-    """Tokens of the cleaned text, term counts, multinomial logistic regression."""
+    """Term presence of the cleaned text, L1-regularised multinomial logistic regression.
+
+    Sentiment rests on a few words among many neutral ones; the L1 penalty
+    keeps the model to those few, which generalises far better on a small
+    rated sample than dense weights over the whole vocabulary.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=" ", gaps=True, minTokenLength=1),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0, vocabSize=1 << 18),
+        CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0, vocabSize=1 << 18, binary=True),
         StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, family="multinomial"),
+        LogisticRegression(maxIter=200, regParam=0.02, elasticNetParam=1.0, family="multinomial"),
     ])
 
 
