@@ -61,7 +61,8 @@ def _keywords(spark: SparkSession, d: str) -> list[str]:
 
 
 def _cleaned(spark: SparkSession, d: str, keep_raw: bool = False) -> DataFrame:
-    return clean_rows(_t(spark, d, "raw_posts"), _stop_words(spark, d), keep_raw=keep_raw)
+    raw = session.spread(_t(spark, d, "raw_posts"))
+    return clean_rows(raw, _stop_words(spark, d), keep_raw=keep_raw)
 
 
 def _serving(spark: SparkSession, d: str) -> DataFrame:
@@ -88,12 +89,13 @@ def _staged_raw_lake(spark: SparkSession, d: str) -> str:
 # ------------------------------------------------------------------ text and time
 
 def clean_text_query(spark: SparkSession, d: str) -> DataFrame:
-    return _t(spark, d, "source_posts").select("id", clean_text("rawContent").alias("text"))
+    posts = session.spread(_t(spark, d, "source_posts"))
+    return posts.select("id", clean_text("rawContent").alias("text"))
 
 
 def remove_stopwords_query(spark: SparkSession, d: str) -> DataFrame:
     words = _stop_words(spark, d)
-    return _t(spark, d, "source_posts").select(
+    return session.spread(_t(spark, d, "source_posts")).select(
         "id", remove_stopwords(clean_text("rawContent"), words).alias("cleaned_text")
     )
 
@@ -111,7 +113,7 @@ def format_event_time_query(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ search and collect
 
 def keyword_search_query(spark: SparkSession, d: str) -> DataFrame:
-    posts = _t(spark, d, "source_posts").select("id", "rawContent")
+    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent"))
     return search_op(posts, _keywords(spark, d)).select("keyword", "id")
 
 
@@ -122,12 +124,12 @@ def posts_in_trailing_week_query(spark: SparkSession, d: str, as_of: dt.date = D
 
 
 def cap_posts_per_keyword_query(spark: SparkSession, d: str, k: int = 1000) -> DataFrame:
-    posts = _t(spark, d, "source_posts").select("id", "rawContent", "date")
+    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent", "date"))
     return cap_per_keyword(search_op(posts, _keywords(spark, d)), k).select("keyword", "id", "rank")
 
 
 def flatten_source_posts_query(spark: SparkSession, d: str) -> DataFrame:
-    return flatten_posts(search_op(_t(spark, d, "source_posts"), _keywords(spark, d)))
+    return flatten_posts(search_op(session.spread(_t(spark, d, "source_posts")), _keywords(spark, d)))
 
 
 def collect_posts_query(spark: SparkSession, d: str, as_of: dt.date = DEFAULT_AS_OF,
