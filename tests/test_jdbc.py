@@ -1,0 +1,20 @@
+"""JDBC tables on an in-memory Derby database (embedded in the Spark JVM, no server)."""
+
+from __future__ import annotations
+
+import uuid
+
+from postlake.sources import jdbc
+
+
+def test_replace_read_and_merge(spark):
+    url = f"jdbc:derby:memory:postlake{uuid.uuid4().hex[:8]};create=true"
+    rows = spark.createDataFrame([(i, "neutral") for i in range(1, 101)], "id long, sentiment string")
+    jdbc.replace_rows(rows, url, "labels")
+    back = jdbc.read_by_id_ranges(spark, url, "labels", ["id", "sentiment"], 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == list(range(1, 101))
+    new = spark.createDataFrame([(5, "positive"), (200, "negative")], "id long, sentiment string")
+    jdbc.merge_labels(spark, new, url, "labels")
+    got = dict((r.id, r.sentiment) for r in jdbc.read_by_id_ranges(spark, url, "labels", ["id", "sentiment"], 2).collect())
+    assert len(got) == 101 and got[5] == "positive" and got[200] == "negative" and got[6] == "neutral"
