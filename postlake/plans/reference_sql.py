@@ -99,6 +99,7 @@ SEARCH_CTE = f"""terms AS (SELECT DISTINCT keyword FROM search_terms WHERE keywo
 found AS (
   SELECT t.keyword, p.id, p.date, p.rawContent, p."user" AS u FROM source_posts p, terms t
   WHERE lower(trim(t.keyword)) <> '' AND p.rawContent IS NOT NULL
+    AND contains(lower(p.rawContent), lower(trim(t.keyword)))
     AND {match_sql('p.rawContent', 'lower(trim(t.keyword))')})"""
 
 # ------------------------------------------------------------------ text and time
