@@ -16,11 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators.merge import as_stored
 from postlake.operators.posts import clean_rows
 from postlake.plans import jobs
-from postlake.schemas import SENTIMENT
-from postlake.sources import keyed, lake, topic
+from postlake.functions.text import stop_word_list
+from postlake.sources import keyed, lake
 from postlake.tables import read_table
 
 RETRY_DELAY_SECONDS = 300
@@ -48,7 +47,7 @@ class Stores:
         read_table(spark, data_dir, "post_messages").write.mode("overwrite").parquet(self.topic)
         raw = read_table(spark, data_dir, "raw_posts")
         lake.append_raw(raw, self.raw_lake)
-        words = jobs.stop_word_list(read_table(spark, data_dir, "stop_words"))
+        words = stop_word_list(read_table(spark, data_dir, "stop_words"))
         lake.write_cleaned_all(clean_rows(raw, words), self.cleaned_lake)
         keyed.write_version(read_table(spark, data_dir, "sentiment_current").select("id", "sentiment"),
                             self.sentiment, 0)
