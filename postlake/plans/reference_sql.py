@@ -136,6 +136,19 @@ SELECT keyword, id, rank FROM (
 FLATTEN_SOURCE_POSTS_SQL = f"""WITH {SEARCH_CTE}
 SELECT id, u.username AS username, rawContent AS text, date, keyword FROM found"""
 
+COLLECT_POSTS_SQL = f"""WITH {SEARCH_CTE},
+week AS (SELECT * FROM found
+         WHERE date >= TIMESTAMPTZ '2024-03-18 00:00:00+00' AND date < TIMESTAMPTZ '2024-03-25 00:00:00+00'),
+capped AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY date DESC, id DESC) AS rank FROM week) WHERE rank <= 1000)
+SELECT id, u.username AS username, rawContent AS text,
+  strftime(date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+  || CASE WHEN microsecond(date AT TIME ZONE 'UTC') % 1000000 <> 0
+          THEN '.' || lpad(CAST(microsecond(date AT TIME ZONE 'UTC') % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+  || '+00:00' AS date,
+  keyword
+FROM capped"""
+
 # ------------------------------------------------------------------ lakes
 
 INGEST_HOUR_COUNTS_SQL = "SELECT year, month, day, hour, count(*) AS rows FROM raw_posts GROUP BY ALL"
@@ -338,6 +351,7 @@ def all_sql() -> dict[str, str]:
         "posts_in_trailing_week": POSTS_IN_TRAILING_WEEK_SQL,
         "cap_posts_per_keyword": CAP_POSTS_PER_KEYWORD_SQL,
         "flatten_source_posts": FLATTEN_SOURCE_POSTS_SQL,
+        "collect_posts": COLLECT_POSTS_SQL,
         "ingest_hour_counts": INGEST_HOUR_COUNTS_SQL,
         "scan_ingest_day": SCAN_INGEST_DAY_SQL,
         "scan_lake_flat": SCAN_LAKE_FLAT_SQL,
