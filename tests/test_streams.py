@@ -88,3 +88,23 @@ def test_keyword_hour_counts_equal_batch(spark, sf0001, scratch):
     want = ok.groupBy("keyword", "window_start").agg(F.count(F.lit(1)).alias("deliveries"),
                                                      F.countDistinct("id").alias("posts"))
     assert _rows(got) == _rows(want)
+
+
+def test_drain_reruns_land_nothing_and_new_messages_land_next(spark, sf0001, scratch):
+    import datetime as dt
+    from postlake.plans import jobs
+    msgs = read_table(spark, sf0001, "post_messages")
+    src = f"{scratch}/topic"
+    msgs.where(F.col("kafka_offset") % 2 == 0).write.parquet(src)
+    t = dt.datetime(2024, 4, 2, 0, 30, tzinfo=dt.timezone.utc)
+    args = (spark, src, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck", t)
+    jobs.drain_topic_to_raw_lake(*args)
+    first = lake.read_raw_lake(spark, f"{scratch}/raw").count()
+    jobs.drain_topic_to_raw_lake(*args)
+    assert lake.read_raw_lake(spark, f"{scratch}/raw").count() == first
+    msgs.where(F.col("kafka_offset") % 2 == 1).write.mode("append").parquet(src)
+    jobs.drain_topic_to_raw_lake(*args)
+    landed = lake.read_raw_lake(spark, f"{scratch}/raw")
+    ok = with_status(msgs).where("status = 'ok'")
+    assert landed.count() == ok.count()
+    assert landed.select("year", "month", "day", "hour").distinct().collect()[0] == (2024, 4, 2, 0)
