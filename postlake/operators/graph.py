@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.session import checkpoint_root
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``; returns ``user, rank``.
 
@@ -56,27 +59,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     return ranks.select("user", "rank")
 
 
-def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Components of an undirected graph ``links(a, b)``: ``user, community, size``.
 
-    Min-label propagation: every node starts with its own name and repeatedly
-    takes the smallest label among itself and its neighbours, until no label
-    changes.  The community is the smallest name in the component.
+    Alternates two rewrites of the edge list until it stops changing: every node
+    hands its larger neighbours to the smallest node it knows, then its smaller
+    ones.  Paths at least halve per step, so a chain of a million nodes takes a
+    few dozen steps, and both rewrites keep one row per edge however busy a node
+    is.  The minimum per node is combined before its shuffle, and the joins leave
+    a busy node to adaptive skew splitting.  The community is the smallest name.
     """
-    und = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct().repartition("a").checkpoint()
-    labels = und.select(F.col("a").alias("user")).distinct().withColumn("label", F.col("user")).checkpoint()
-    for i in range(max_iter):
-        nbr = und.join(labels.select(F.col("user").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
-            F.min("nl").alias("nl")
-        )
-        new = labels.join(nbr.withColumnRenamed("a", "user"), "user", "left").select(
-            "user", F.col("label").alias("old"), F.least("label", F.coalesce("nl", F.col("label"))).alias("label")
-        )
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.drop("old")
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    a, b, low = F.col("a"), F.col("b"), F.col("low")
+    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.union(edges.select(b.alias("a"), a.alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least(a, low).alias("low"))
+        up = both.where(b > a).join(lowest, "a").select(b.alias("a"), low.alias("b")).distinct()
+        floor = up.groupBy("a").agg(F.min("b").alias("low"))
+        down = up.join(floor, "a").where(b != low).select(b.alias("a"), low.alias("b"))
+        edges = down.union(floor.select("a", low.alias("b"))).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("community"), "size")
+        seen = state
+    labels = edges.select(a.alias("user"), b.alias("community"))
+    labels = labels.union(edges.select(b.alias("user"), b.alias("community")).distinct())
+    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "community").select("user", "community", "size")
