@@ -26,7 +26,7 @@ class Vocabulary(dict):
 def numbered(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of all words, of the words before them (1 at the start of a text), and words per text."""
     parts = [np.fromiter(map(vocabulary.__getitem__, w), np.int64, len(w)) for w in (t.translate(PLAIN).split() for t in texts)]
-    n = np.array([len(p) for p in parts])
+    n = np.array([len(p) for p in parts], np.int64)
     word = np.concatenate(parts) if parts else np.empty(0, np.int64)
     before = np.concatenate([[1], word[:-1]]) if len(word) else word
     before[(np.cumsum(n) - n)[n > 0]] = 1
