@@ -61,7 +61,9 @@ def decoded_columns(raw: Column, s: Column, v: Column) -> dict[str, Column]:
     text_ok = F.lit(True)
     for n in TEXT_FIELDS:
         text_ok = text_ok & (ftype[n].isNull() | ftype[n].isin("STRING", "VOID"))
-    single_value = F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1
+    # Followed by its own digest in a list, a lone value leaves the digest in second place.
+    listed = F.try_parse_json(F.concat(F.lit("["), s, F.lit(',"'), F.md5(raw), F.lit('"]')))
+    single_value = F.try_variant_get(listed, "$[1]", "string") == F.md5(raw)
     status = (
         F.when(raw.isNull() | (F.length(raw) == 0), "empty")
         .when(~F.is_valid_utf8(s), "bad_utf8")

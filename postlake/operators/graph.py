@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from postlake.session import checkpoint_root
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``; returns ``user, rank``.
 
     Every step gives each node (1 - d)/N, plus d times its in-neighbours' rank
     split in proportion to edge weight, plus d times the rank of nodes without
     out-edges spread evenly.  Iterates until no rank moves by more than ``tol``.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out"))
     e = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
@@ -36,7 +37,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         return nodes.select("user", F.lit(0.0).alias("rank"))
     ranks = nodes.select("user", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
+    while True:
         contrib = e.join(ranks.select(F.col("user").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
         )

@@ -36,12 +36,16 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored table after merging ``updates`` (``update_seq, id, sentiment``)."""
+    """The stored table after merging ``updates`` (``update_seq, id, sentiment``).
+
+    An update wins only if it is newer than what the row has seen, so merging the
+    same updates again changes nothing, even after a scoring run in between.
+    """
     t = as_stored(table).select(
-        "id", F.struct(F.col("update_seq").isNotNull().alias("has"), "update_seq", "sentiment").alias("p")
+        "id", F.struct(F.col("update_seq").isNotNull().alias("has"), "update_seq", F.lit(True).alias("stored"), "sentiment").alias("p")
     )
     u = updates.select(
-        "id", F.struct(F.lit(True).alias("has"), "update_seq", "sentiment").alias("p")
+        "id", F.struct(F.lit(True).alias("has"), "update_seq", F.lit(False).alias("stored"), "sentiment").alias("p")
     )
     return (
         t.unionByName(u)
@@ -54,15 +58,13 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
 def replace_labels(table: DataFrame, labels: DataFrame) -> DataFrame:
     """Upsert a full scoring run: ids in ``labels`` take its label, others keep theirs.
 
-    ``labels`` holds one row per id (``id, sentiment``).  Labels from a scoring
-    run carry no update sequence, so precedence is by source.
+    ``labels`` holds one row per id (``id, sentiment``).  A row keeps the
+    ``update_seq`` it has seen, so updates from before the run stay beaten.
     """
-    t = table.select("id", F.struct(F.lit(0).alias("src"), "sentiment").alias("p"))
-    n = labels.select("id", F.struct(F.lit(1).alias("src"), "sentiment").alias("p"))
-    return (
-        t.unionByName(n).groupBy("id").agg(F.max("p").alias("p"))
-        .select("id", F.col("p.sentiment").alias("sentiment"))
-    )
+    t = as_stored(table).select("id", "update_seq", F.struct(F.lit(0).alias("src"), "sentiment").alias("p"))
+    n = labels.select("id", F.lit(None).cast("bigint").alias("update_seq"), F.struct(F.lit(1).alias("src"), "sentiment").alias("p"))
+    return t.unionByName(n).groupBy("id").agg(F.max("p").alias("p"), F.max("update_seq").alias("update_seq")).select(
+        "id", "p.sentiment", "update_seq")
 
 
 def label_changes(current: DataFrame, updates: DataFrame) -> DataFrame:

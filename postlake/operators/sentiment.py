@@ -16,7 +16,7 @@ import sys
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +94,7 @@ def training_pipeline(text_col: str = "cleaned_text", label_col: str = "sentimen
     """
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=" ", gaps=True, minTokenLength=1),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0, vocabSize=1 << 18, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True),
         StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(maxIter=200, regParam=0.02, elasticNetParam=1.0, family="multinomial"),
     ])

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.operators.graph import connected_components
+from postlake.session import checkpoint_root
+
 BANDS = 16
 ROWS = 6
 MIN_TOKENS = 5
@@ -30,9 +33,8 @@ def _minhashes(tokens: str, n: int):
     return [F.array_min(F.transform(F.col(tokens), lambda t, s=s: F.xxhash64(t, F.lit(s)))) for s in range(n)]
 
 
-def near_duplicates(posts: DataFrame, threshold: float = 0.6, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``id_a < id_b`` pairs of posts whose token-set Jaccard similarity is at least ``threshold``."""
-    sets = token_sets(posts).withColumn("sig", F.xxhash64("tokens")).persist()
+def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``sig_a < sig_b, similarity``: different token sets alike by ``threshold``, of ``sig, tokens``."""
     reps = sets.groupBy("sig").agg(F.first("tokens").alias("tokens"))
     mh = reps.select("sig", "tokens", F.array(*_minhashes("tokens", bands * rows)).alias("mh"))
     banded = mh.select(
@@ -47,13 +49,23 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.6, bands: int = BANDS
         .distinct()
     )
     toks = reps.select("sig", "tokens")
-    scored = (
+    return (
         cand.join(toks.withColumnRenamed("sig", "sig_a").withColumnRenamed("tokens", "ta"), "sig_a")
         .join(toks.withColumnRenamed("sig", "sig_b").withColumnRenamed("tokens", "tb"), "sig_b")
         .select("sig_a", "sig_b",
                 (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+
+
+def near_duplicates(posts: DataFrame, threshold: float = 0.6, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``id_a < id_b`` pairs of posts whose token-set Jaccard similarity is at least ``threshold``.
+
+    Copies of one text give every pair among them; :func:`near_duplicate_groups`
+    gives one row per post instead.
+    """
+    sets = token_sets(posts).withColumn("sig", F.xxhash64("tokens")).persist()
+    scored = similar_sets(sets, threshold, bands, rows)
     ids = sets.select("sig", "id")
     # Pairs across two similar sets, then pairs of copies of the same set.
     across = (
@@ -66,3 +78,19 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.6, bands: int = BANDS
         .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(1.0).alias("similarity"))
     )
     return across.unionByName(same)
+
+
+def near_duplicate_groups(posts: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``id, group_id, posts`` of every post in a group of two or more with nearly the same wording.
+
+    Equal token sets always share a group; others do when steps of at least
+    ``threshold`` similarity lead from one to the other.  The search runs over
+    different token sets, so the rows grow with the posts and not with their pairs.
+    """
+    checkpoint_root(posts.sparkSession)
+    sets = token_sets(posts).withColumn("sig", F.xxhash64("tokens")).checkpoint()
+    links = similar_sets(sets, threshold, bands, rows).select(F.col("sig_a").alias("a"), F.col("sig_b").alias("b"))
+    of = connected_components(links).select(F.col("user").alias("sig"), "community")
+    named = sets.join(of, "sig", "left").select("id", F.coalesce("community", "sig").alias("community"))
+    groups = named.groupBy("community").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("posts")).where("posts > 1")
+    return named.join(groups, "community").select("id", "group_id", "posts")

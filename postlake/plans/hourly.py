@@ -1,7 +1,7 @@
 """One scheduled run: collect, drain and land, clean the day, export, score and upsert.
 
 Stages run in order inside one Spark application; a stage starts only after
-the previous one succeeded, and a failed run is retried once after a pause.
+the previous one succeeded, and one that fails is tried again after a pause.
 Every store is left updated: topic, raw lake, cleaned lake, serving table and
 sentiment table.  Rerunning with the same run time yields the same sentiment
 table: draining is checkpointed, cleaning replaces the day, export replaces
@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators.posts import clean_rows
+from postlake.operators.sentiment import lexicon_model_factory
 from postlake.plans import jobs
 from postlake.functions.text import stop_word_list
-from postlake.sources import keyed, lake
+from postlake.sources import keyed, lake, topic
 from postlake.tables import read_table
 
 RETRY_DELAY_SECONDS = 300
@@ -46,35 +46,37 @@ class Stores:
         """Load the stores' starting contents from a folder of tables."""
         read_table(spark, data_dir, "post_messages").write.mode("overwrite").parquet(self.topic)
         raw = read_table(spark, data_dir, "raw_posts")
-        lake.append_raw(raw, self.raw_lake)
+        lake.write_raw(raw, self.raw_lake, "seed")
         words = stop_word_list(read_table(spark, data_dir, "stop_words"))
-        lake.write_cleaned_all(clean_rows(raw, words), self.cleaned_lake)
+        jobs.backfill_cleaned_lake(raw, self.cleaned_lake, words)
         keyed.write_version(read_table(spark, data_dir, "sentiment_current").select("id", "sentiment"),
                             self.sentiment, 0)
 
 
-def run_stages(spark: SparkSession, stores: Stores, run_time: dt.datetime, keywords: list[str],
-               stop_words: list[str], source_posts: DataFrame, make_model=None) -> DataFrame:
-    as_of = run_time.astimezone(dt.timezone.utc).date()
-    jobs.collect_posts(source_posts, keywords, stores.topic, as_of, CAP)
-    jobs.drain_topic_to_raw_lake(spark, stores.topic, stores.raw_lake, stores.quarantine,
-                                 stores.drain_checkpoint, run_time)
-    jobs.clean_ingest_day(spark, stores.raw_lake, stores.cleaned_lake, as_of, stop_words)
-    serving = jobs.export_serving_table(spark, stores.cleaned_lake, stores.serving)
-    kwargs = {"make_model": make_model} if make_model else {}
-    return jobs.score_sentiment_upsert(spark, serving, stores.sentiment, **kwargs)
-
-
 def hourly_run(spark: SparkSession, stores: Stores, run_time: dt.datetime, keywords: list[str],
-               stop_words: list[str], source_posts: DataFrame, make_model=None,
+               stop_words: list[str], source_posts: DataFrame, make_model=lexicon_model_factory,
                retries: int = 1, retry_delay: float = RETRY_DELAY_SECONDS) -> DataFrame:
-    """Run the stages; on failure wait ``retry_delay`` seconds and retry up to ``retries`` times."""
-    attempt = 0
-    while True:
-        try:
-            return run_stages(spark, stores, run_time, keywords, stop_words, source_posts, make_model)
-        except Exception:
-            if attempt >= retries:
-                raise
-            attempt += 1
-            time.sleep(retry_delay)
+    """Run the stages in order and return the sentiment table.
+
+    A stage that fails is tried again after ``retry_delay`` seconds, up to
+    ``retries`` times; stages already done are not repeated.
+    """
+    as_of = run_time.astimezone(dt.timezone.utc).date()
+    stages = [
+        lambda: jobs.collect_posts(source_posts, keywords, stores.topic, as_of, CAP),
+        lambda: jobs.drain_topic_to_raw_lake(topic.stream_messages(spark, stores.topic), stores.raw_lake,
+                                             stores.quarantine, stores.drain_checkpoint, run_time),
+        lambda: jobs.clean_ingest_day(lake.read_raw_lake(spark, stores.raw_lake), stores.cleaned_lake, as_of, stop_words),
+        lambda: jobs.export_serving_table(spark, stores.cleaned_lake, stores.serving),
+        lambda: jobs.score_sentiment_upsert(spark, keyed.read_latest(spark, stores.serving), stores.sentiment, make_model),
+    ]
+    for stage in stages:
+        for attempt in range(retries + 1):
+            try:
+                result = stage()
+                break
+            except Exception:
+                if attempt == retries:
+                    raise
+                time.sleep(retry_delay)
+    return result

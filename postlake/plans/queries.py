@@ -37,6 +37,7 @@ from postlake.operators.search import (
 from postlake.operators.sentiment import classify, lexicon_model_factory, lexicon_sentiment as lexicon_op
 from postlake.plans import jobs
 from postlake.sources import keyed, lake, topic
+from postlake.streaming.landing import land_messages, read_ingest_counts
 from postlake.tables import read_table, table_path
 
 DEFAULT_AS_OF = dt.date(2024, 3, 25)
@@ -73,17 +74,9 @@ def _summary(spark: SparkSession, d: str, serving: bool = True, unique: bool = T
     return post_summary(_cleaned(spark, d, keep_raw=True), serving=serving, unique=unique)
 
 
-_STAGED: dict[tuple[str, str], str] = {}
-
-
-def _staged_raw_lake(spark: SparkSession, d: str) -> str:
-    """The raw_posts table landed once per application as a lake partitioned by ingest hour."""
-    key = (spark.sparkContext.applicationId, d)
-    if key not in _STAGED:
-        root = session.work_dir(spark, "raw-lake")
-        lake.append_raw(_t(spark, d, "raw_posts"), root)
-        _STAGED[key] = root
-    return _STAGED[key]
+def _messages(spark: SparkSession, d: str) -> DataFrame:
+    session.use_utc(spark)
+    return topic.stream_messages(spark, table_path(d, "post_messages"))
 
 
 # ------------------------------------------------------------------ text and time
@@ -163,6 +156,12 @@ def quarantine_bad_messages_query(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_reasons_by_key_query(spark: SparkSession, d: str) -> DataFrame:
+    """Unusable messages per key and reason, to find the producer that sends them."""
+    bad = quarantined(with_status(_t(spark, d, "producer_messages")))
+    return bad.groupBy("key", "status").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def topic_partition_summary_query(spark: SparkSession, d: str) -> DataFrame:
     return reports.topic_partition_summary(with_status(_t(spark, d, "post_messages")))
 
@@ -174,11 +173,11 @@ def ingest_hour_counts_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_ingest_day_query(spark: SparkSession, d: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
-    return lake.scan_ingest_day(spark, _staged_raw_lake(spark, d), day)
+    return lake.ingest_day(_t(spark, d, "raw_posts"), day)
 
 
 def scan_lake_flat_query(spark: SparkSession, d: str) -> DataFrame:
-    return lake.scan_flat(spark, _staged_raw_lake(spark, d))
+    return lake.scan_flat(spark, table_path(d, "raw_posts"))
 
 
 def unique_posts_by_id_query(spark: SparkSession, d: str) -> DataFrame:
@@ -187,24 +186,20 @@ def unique_posts_by_id_query(spark: SparkSession, d: str) -> DataFrame:
 
 def drain_topic_to_raw_lake_query(spark: SparkSession, d: str,
                                   ingest_time: dt.datetime = DEFAULT_DRAIN_TIME) -> DataFrame:
-    session.use_utc(spark)
     work = session.work_dir(spark, "drain")
-    jobs.drain_topic_to_raw_lake(
-        spark, table_path(d, "post_messages"), f"{work}/raw", f"{work}/quarantine",
-        f"{work}/checkpoint", ingest_time,
-    )
+    jobs.drain_topic_to_raw_lake(_messages(spark, d), f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", ingest_time)
     return lake.read_raw_lake(spark, f"{work}/raw")
 
 
 def clean_ingest_day_query(spark: SparkSession, d: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     root = session.work_dir(spark, "cleaned")
-    jobs.clean_ingest_day(spark, _staged_raw_lake(spark, d), root, day, _stop_words(spark, d))
+    jobs.clean_ingest_day(_t(spark, d, "raw_posts"), root, day, _stop_words(spark, d))
     return lake.read_cleaned_lake(spark, root)
 
 
 def backfill_cleaned_lake_query(spark: SparkSession, d: str) -> DataFrame:
     root = session.work_dir(spark, "cleaned")
-    jobs.backfill_cleaned_lake(spark, _staged_raw_lake(spark, d), root, _stop_words(spark, d))
+    jobs.backfill_cleaned_lake(_t(spark, d, "raw_posts"), root, _stop_words(spark, d))
     return lake.read_cleaned_lake(spark, root)
 
 
@@ -372,33 +367,33 @@ def _await(query) -> None:
     query.awaitTermination()
 
 
-def stream_topic_to_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
-    from postlake.streaming.landing import start_topic_to_raw_lake
-    session.use_utc(spark)
+def _landed(spark: SparkSession, d: str) -> str:
+    """Land the whole topic as a continuous stream; returns the folder of its stores."""
     w = session.work_dir(spark, "landing")
-    q = start_topic_to_raw_lake(spark, table_path(d, "post_messages"), f"{w}/raw", f"{w}/quarantine",
-                                f"{w}/checkpoint", f"{w}/counts")
+    q = land_messages(_messages(spark, d), f"{w}/raw", f"{w}/quarantine", f"{w}/checkpoint", counts_root=f"{w}/counts")
     q.processAllAvailable()
     q.stop()
-    return lake.read_raw_lake(spark, f"{w}/raw")
+    return w
+
+
+def stream_topic_to_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
+    return lake.read_raw_lake(spark, f"{_landed(spark, d)}/raw")
 
 
 def stream_ingest_counts_query(spark: SparkSession, d: str) -> DataFrame:
-    from postlake.streaming.landing import read_ingest_counts, start_topic_to_raw_lake
-    session.use_utc(spark)
-    w = session.work_dir(spark, "landing")
-    q = start_topic_to_raw_lake(spark, table_path(d, "post_messages"), f"{w}/raw", f"{w}/quarantine",
-                                f"{w}/checkpoint", f"{w}/counts")
-    q.processAllAvailable()
-    q.stop()
-    return read_ingest_counts(spark, f"{w}/counts")
+    return read_ingest_counts(spark, f"{_landed(spark, d)}/counts").drop("late")
+
+
+def stream_late_posts_query(spark: SparkSession, d: str) -> DataFrame:
+    """Messages per trigger that arrived over a week after their event, to watch collection lag."""
+    return read_ingest_counts(spark, f"{_landed(spark, d)}/counts").drop("rejected")
 
 
 def stream_keyword_hour_counts_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.streaming import state
     session.use_utc(spark)
     w = session.work_dir(spark, "keyword-hours")
-    _await(state.start_keyword_hour_counts(spark, table_path(d, "post_messages"), f"{w}/changes",
+    _await(state.start_keyword_hour_counts(_messages(spark, d), f"{w}/changes",
                                            f"{w}/checkpoint"))
     return state.keyword_hour_counts(spark, f"{w}/changes")
 
@@ -407,7 +402,7 @@ def stream_sentiment_counts_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.streaming import state
     session.use_utc(spark)
     w = session.work_dir(spark, "sentiment-counts")
-    _await(state.start_sentiment_counts(spark, table_path(d, "post_messages"), _stop_words(spark, d),
+    _await(state.start_sentiment_counts(_messages(spark, d), _stop_words(spark, d),
                                         f"{w}/sink", f"{w}/checkpoint"))
     return state.sentiment_counts(spark, f"{w}/sink")
 
@@ -416,7 +411,7 @@ def stream_dedup_posts_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.streaming import state
     session.use_utc(spark)
     w = session.work_dir(spark, "dedup")
-    _await(state.start_dedup_posts(spark, table_path(d, "post_messages"), f"{w}/sink", f"{w}/checkpoint"))
+    _await(state.start_dedup_posts(_messages(spark, d), f"{w}/sink", f"{w}/checkpoint"))
     return spark.read.parquet(f"{w}/sink")
 
 
@@ -424,9 +419,9 @@ def stream_author_sessions_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.streaming import state
     session.use_utc(spark)
     w = session.work_dir(spark, "sessions")
-    _await(state.start_author_sessions(spark, table_path(d, "post_messages"), f"{w}/snapshots",
+    _await(state.start_author_sessions(_messages(spark, d), f"{w}/posts",
                                        f"{w}/checkpoint"))
-    return state.author_sessions(spark, f"{w}/snapshots")
+    return state.author_sessions(spark, f"{w}/posts")
 
 
 def stream_label_upserts_query(spark: SparkSession, d: str) -> DataFrame:
@@ -465,6 +460,12 @@ def near_duplicate_posts_query(spark: SparkSession, d: str) -> DataFrame:
     return near_duplicates(_serving(spark, d))
 
 
+def near_duplicate_groups_query(spark: SparkSession, d: str) -> DataFrame:
+    """Groups of posts with nearly the same wording, one row per post, to see campaigns of copies."""
+    from postlake.operators.similarity import near_duplicate_groups
+    return near_duplicate_groups(_serving(spark, d))
+
+
 def approx_heavy_terms_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.operators.sketches import heavy_terms
     return heavy_terms(_serving(spark, d))

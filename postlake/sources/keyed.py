@@ -14,6 +14,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.sources.files import matching
+
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
@@ -22,13 +24,9 @@ def version_path(root: str, version: int) -> str:
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of the table (a version counts once its files are listed)."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return []
-    found = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
-    return sorted(found)
+    """Committed versions of the table, oldest first: those whose write left its success marker."""
+    found = matching(spark, f"{root.rstrip('/')}/version=*/_SUCCESS")
+    return sorted(int(m.group(1)) for f in found for m in [_VERSION.search(f)] if m)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

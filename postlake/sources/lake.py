@@ -1,6 +1,6 @@
 """The raw lake (by UTC ingest hour) and the cleaned lake (by ingest day, then event hour).
 
-Raw layout:      ``<root>/year=YYYY/month=MM/day=DD/hour=HH/*.parquet``
+Raw layout:      ``<root>/year=YYYY/month=MM/day=DD/hour=HH/batch=<name>/*.parquet``
 Cleaned layout:  ``<root>/ingest_date=YYYY-MM-DD/year=Y/month=M/day=D/hour=H/*.parquet``
 
 Schemas are declared, never inferred per file, so a batch whose first record
@@ -30,44 +30,39 @@ def _padded_parts(df: DataFrame) -> DataFrame:
     })
 
 
-def ingest_parts_of(ts: dt.datetime) -> dict[str, int]:
-    ts = ts.astimezone(dt.timezone.utc) if ts.tzinfo else ts
-    return {"year": ts.year, "month": ts.month, "day": ts.day, "hour": ts.hour}
+def with_ingest_hour(records: DataFrame, landed_at: str = "landed_at") -> DataFrame:
+    """Raw rows: the record columns and the UTC hour of the batch's landing time."""
+    return records.select(*RECORD_COLUMNS, *[getattr(F, part)(landed_at).alias(part) for part in ("year", "month")],
+                          F.dayofmonth(landed_at).alias("day"), F.hour(landed_at).alias("hour"))
 
 
-def with_ingest_hour(records: DataFrame, ingest_time: dt.datetime) -> DataFrame:
-    """Give a whole batch one UTC ingest hour (its partition values)."""
-    parts = ingest_parts_of(ingest_time)
-    return records.select(*RECORD_COLUMNS).withColumns({k: F.lit(v) for k, v in parts.items()})
+def write_raw(rows: DataFrame, root: str, batch: str) -> None:
+    """Land raw rows under their ingest hour, in a folder of their own named ``batch``.
 
-
-def append_raw(rows: DataFrame, root: str) -> None:
-    """Append raw rows (record columns plus ingest parts) under their ingest hour.
-
-    Rows are clustered by hour first so each hour directory receives few files.
+    Writing a batch again replaces what it wrote before, so a replay adds nothing.
+    Rows of one hour gather in few files, but a large hour is split over tasks.
     """
     (
         _padded_parts(rows.select(*[f.name for f in RAW_POST.fields]))
-        .repartition(*INGEST_PARTS)
-        .write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy(*INGEST_PARTS)
+        .withColumn("batch", F.lit(batch))
+        .hint("rebalance", *INGEST_PARTS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*INGEST_PARTS, "batch")
         .parquet(root)
     )
 
 
 def read_raw_lake(spark: SparkSession, root: str) -> DataFrame:
     """The whole raw lake with its ingest partition columns."""
-    return spark.read.schema(RAW_POST).parquet(root)
+    return spark.read.schema(RAW_POST).parquet(root).select(*[f.name for f in RAW_POST.fields])
 
 
-def scan_ingest_day(spark: SparkSession, root: str, day: dt.date | str) -> DataFrame:
-    """One ingest day of the raw lake; only that day's directories are listed and read."""
+def ingest_day(raw: DataFrame, day: dt.date | str) -> DataFrame:
+    """The rows of one ingest day; on a lake only that day's folders are listed and read."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    return read_raw_lake(spark, root).where(
-        (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
-    )
+    return raw.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
 
 
 def scan_flat(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +85,7 @@ def write_cleaned_day(cleaned: DataFrame, root: str, day: dt.date | str) -> str:
     path = f"{root.rstrip('/')}/ingest_date={day.isoformat()}"
     (
         cleaned.drop("ingest_date")
-        .repartition(*EVENT_PARTS)
+        .hint("rebalance", *EVENT_PARTS)
         .write.mode("overwrite")
         .partitionBy(*EVENT_PARTS)
         .parquet(path)
@@ -98,17 +93,6 @@ def write_cleaned_day(cleaned: DataFrame, root: str, day: dt.date | str) -> str:
     return path
 
 
-def write_cleaned_all(cleaned: DataFrame, root: str) -> None:
-    """Replace, for every ingest day present in ``cleaned``, that day's event-hour partitions."""
-    (
-        cleaned.repartition("ingest_date", *EVENT_PARTS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date", *EVENT_PARTS)
-        .parquet(root)
-    )
-
-
 def read_cleaned_lake(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned lake with ingest_date and event parts from its directories."""
     return spark.read.schema(CLEANED_POST).parquet(root).select(*[f.name for f in CLEANED_POST.fields])

@@ -1,76 +1,61 @@
-"""Continuous landing of the topic into the raw lake, with per-batch ingest counts.
+"""Landing of the topic in the raw lake, with counts per batch.
 
 Every micro-batch is decoded, its usable records land under the batch's UTC
-ingest hour and the rest are quarantined with their reason.  Progress lives in
-the checkpoint; a batch replayed after a failure is recognised by its id and
-skipped, so no message lands twice and none is skipped.  A bad message is just
-a quarantined row: it never stops the stream.
+ingest hour and the rest are quarantined with their reason.  Each batch writes
+folders of its own and Spark keeps its time in the checkpoint, so a batch
+replayed after a failure replaces what it wrote: no message lands twice and none
+is skipped.  A bad message is just a quarantined row: it never stops the stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.messages import STATUS_OK
-from postlake.operators.messages import with_status
-from postlake.sources import lake, topic
-from postlake.sources.batches import run_once
+from postlake.functions.times import parse_event_time
+from postlake.operators.messages import quarantined, with_status
+from postlake.session import use_utc
+from postlake.sources import lake
 
-FLUSH_INTERVAL = "10 seconds"
+FLUSH_INTERVAL = {"processingTime": "10 seconds"}
+LATE_AFTER = "7 days"
 
 
-def land_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root: str,
-                     quarantine_root: str, counts_root: str | None) -> None:
-    """Land one decoded batch under its own ingest hour and record its counts.
+def land_messages(messages: DataFrame, lake_root: str, quarantine_root: str, checkpoint: str,
+                  trigger: dict | None = None, counts_root: str | None = None,
+                  ingest_time: dt.datetime | None = None) -> StreamingQuery:
+    """Start landing a stream of messages, by default one flush every ten seconds.
 
-    Counts come from an observation on the batch's single pass; nothing is
-    counted in a second job.
+    The ingest hour is that of the batch, or of ``ingest_time`` if given.
     """
-    ingest_time = dt.datetime.now(dt.timezone.utc)
-    obs = Observation(f"ingest_{batch_id}")
-    observed = batch.observe(
-        obs,
-        F.sum(F.when(F.col("status") == STATUS_OK, 1).otherwise(0)).alias("landed"),
-        F.sum(F.when(F.col("status") != STATUS_OK, 1).otherwise(0)).alias("rejected"),
-    ).persist()
-    try:
-        ok = observed.where(F.col("status") == STATUS_OK)
-        lake.append_raw(lake.with_ingest_hour(ok, ingest_time), lake_root)
-        observed.where(F.col("status") != STATUS_OK).select(
-            "kafka_offset", "kafka_partition", "kafka_ts", "key", "value", "status"
-        ).write.mode("append").parquet(quarantine_root)
-        if counts_root is not None:
-            m = obs.get
-            landed, rejected = int(m.get("landed") or 0), int(m.get("rejected") or 0)
-            if landed or rejected:
-                spark.createDataFrame(
-                    [(batch_id, landed, rejected)], "batch_id long, landed long, rejected long"
-                ).write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
-    finally:
-        observed.unpersist()
-
-
-def start_topic_to_raw_lake(spark: SparkSession, topic_path: str, lake_root: str,
-                            quarantine_root: str, checkpoint: str, counts_root: str | None = None,
-                            trigger_interval: str = FLUSH_INTERVAL,
-                            max_files_per_trigger: int | None = None):
-    """Start the landing stream: earliest offsets first, one flush per trigger interval."""
-    decoded = with_status(topic.stream_messages(spark, topic_path, max_files_per_trigger))
+    use_utc(messages.sparkSession)
+    landed_at = F.lit(ingest_time) if ingest_time else F.current_timestamp()
+    decoded = with_status(messages).withColumn("landed_at", landed_at)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        run_once(spark, checkpoint, batch_id, lambda: land_micro_batch(
-            spark, batch, batch_id, lake_root, quarantine_root, counts_root))
-
-    return (
-        decoded.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger_interval)
-        .start()
-    )
+        name, ok = f"{stream}-{batch_id}", F.col("status") == STATUS_OK
+        batch = batch.persist()
+        try:
+            lake.write_raw(lake.with_ingest_hour(batch.where(ok)), lake_root, name)
+            quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch={name}")
+            if counts_root:
+                late = ok & (F.col("kafka_ts") > parse_event_time("date") + F.expr(f"INTERVAL {LATE_AFTER}"))
+                batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count_if(ok).alias("landed"),
+                          F.count_if(~ok).alias("rejected"), F.count_if(late).alias("late"),
+                          ).where("landed + rejected > 0").write.mode("overwrite").parquet(f"{counts_root}/batch={name}")
+        finally:
+            batch.unpersist()
+
+    return (decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or FLUSH_INTERVAL)).start())
 
 
 def read_ingest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    return spark.read.parquet(counts_root).select("batch_id", "landed", "rejected")
+    """``batch_id, landed, rejected, late`` of every batch; late messages came over a week after the event."""
+    return spark.read.parquet(counts_root).select("batch_id", "landed", "rejected", "late")

@@ -21,13 +21,15 @@ from postlake.schemas import RAW_POST, SENTIMENT_UPDATE
 from postlake.sources import keyed, topic
 
 # Posts arrive up to about a week after they were written.
-LATE_POSTS = "8 days"
-SESSION_GAP = "30 minutes"
+# Spark drops rows at the watermark itself, so it lies beyond the eight days that must be kept.
+LATE_POSTS = "9 days"
+# session_window joins posts exactly one gap apart; half an hour of silence ends a session.
+SESSION_GAP = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
 
 
-def usable_messages(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded 'ok' messages of the topic stream with their parsed event time ``ts``."""
-    decoded = with_status(topic.stream_messages(spark, topic_path, max_files_per_trigger))
+def usable_messages(messages: DataFrame) -> DataFrame:
+    """Decoded 'ok' messages of a stream with their parsed event time ``ts``."""
+    decoded = with_status(messages)
     return decoded.where(F.col("status") == "ok").withColumn("ts", parse_event_time("date"))
 
 
@@ -48,14 +50,14 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ keyword-hour counts
 
-def start_keyword_hour_counts(spark: SparkSession, topic_path: str, changes_root: str, checkpoint: str,
-                              trigger: dict | None = None, max_files_per_trigger: int | None = None):
+def start_keyword_hour_counts(messages: DataFrame, changes_root: str, checkpoint: str,
+                              trigger: dict | None = None):
     """Per (keyword, event hour, post) delivery counts, published as updated rows each trigger.
 
     Keying the state by post as well makes the distinct-post count exact.  No
     watermark: a post weeks late still counts.
     """
-    msgs = usable_messages(spark, topic_path, max_files_per_trigger).where(
+    msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("keyword").isNotNull() & F.col("ts").isNotNull()
     )
     counts = msgs.groupBy("keyword", F.date_trunc("hour", "ts").alias("window_start"), "id").agg(
@@ -77,11 +79,10 @@ def keyword_hour_counts(spark: SparkSession, changes_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sentiment counts
 
-def start_sentiment_counts(spark: SparkSession, topic_path: str, stop_words: list[str], sink: str,
-                           checkpoint: str, trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None):
+def start_sentiment_counts(messages: DataFrame, stop_words: list[str], sink: str,
+                           checkpoint: str, trigger: dict | None = None):
     """First sighting of every (keyword, label, post), appended exactly once to a file sink."""
-    msgs = usable_messages(spark, topic_path, max_files_per_trigger).where(
+    msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("keyword").isNotNull()
     )
     labelled = msgs.select(
@@ -100,10 +101,10 @@ def sentiment_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------------ dedup
 
-def start_dedup_posts(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
-                      trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Emit each post once; dedup state is bounded by an 8-day event-time watermark."""
-    msgs = usable_messages(spark, topic_path, max_files_per_trigger).where(
+def start_dedup_posts(messages: DataFrame, sink: str, checkpoint: str,
+                      trigger: dict | None = None):
+    """Emit each post once; dedup state is bounded by a nine-day event-time watermark."""
+    msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("ts").isNotNull()
     )
     first = msgs.withWatermark("ts", LATE_POSTS).dropDuplicatesWithinWatermark(["id"])
@@ -116,37 +117,34 @@ def start_dedup_posts(spark: SparkSession, topic_path: str, sink: str, checkpoin
 
 # ------------------------------------------------------------------ author sessions
 
-def start_author_sessions(spark: SparkSession, topic_path: str, snapshots_root: str, checkpoint: str,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Activity sessions per author: posts less than 30 minutes apart share a session.
+def start_author_sessions(messages: DataFrame, posts_root: str, checkpoint: str, trigger: dict | None = None):
+    """Record each post's first delivery; :func:`author_sessions` joins them into sessions.
 
-    Each post counts once (deduplicated by id), then Spark's session windows
-    merge an author's posts.  Nothing is dropped as late, so the sessions stay
-    in state and each trigger publishes the full session table as a snapshot
-    named by its batch id; merged sessions therefore never leave stale rows.
+    A batch writes the first delivery of its own posts, under its own id.  No post
+    is too late to join two sessions, and no state grows in memory.
     """
-    msgs = usable_messages(spark, topic_path, max_files_per_trigger).where(
-        F.col("id").isNotNull() & F.col("username").isNotNull() & F.col("ts").isNotNull()
-    )
-    posts = msgs.dropDuplicates(["id"])
-    sessions = posts.groupBy("username", F.session_window("ts", SESSION_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("posts")
-    ).select("username", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "posts")
+    posts = usable_messages(messages).where(
+        F.col("id").isNotNull() & F.col("username").isNotNull() & F.col("ts").isNotNull())
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots_root}/batch={batch_id}")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(batch).write.mode("overwrite").parquet(f"{posts_root}/batch={batch_id}")
 
-    return (
-        sessions.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
-    )
+    return (posts.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def first_deliveries(posts: DataFrame) -> DataFrame:
+    """``id, kafka_offset, username, ts`` of each post's delivery with the smallest offset."""
+    first = F.min(F.struct("kafka_offset", "username", "ts")).alias("first")
+    return posts.groupBy("id").agg(first).select("id", "first.*")
 
 
-def author_sessions(spark: SparkSession, snapshots_root: str) -> DataFrame:
-    """The newest published session table."""
-    snaps = spark.read.parquet(snapshots_root)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == last).drop("batch")
+def author_sessions(spark: SparkSession, posts_root: str) -> DataFrame:
+    """Sessions per author: posts less than half an hour apart share one."""
+    posts = first_deliveries(spark.read.parquet(posts_root))
+    sessions = posts.groupBy("username", F.session_window("ts", SESSION_GAP).alias("s")).agg(F.count(F.lit(1)).alias("posts"))
+    return sessions.select("username", F.col("s.start").alias("session_start"),
+                           (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "posts")
 
 
 # ------------------------------------------------------------------ label upserts
@@ -155,16 +153,15 @@ def start_label_upserts(spark: SparkSession, updates_path: str, table_root: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Merge each micro-batch of score updates into the keyed sentiment table.
 
-    Batch ``b`` reads table version ``b`` and writes version ``b + 1``; a
-    replay rewrites the same version with the same rows.  The table keeps each
-    id's winning ``update_seq`` so a late, older update never wins.
-    Version 0 must hold the starting table.
+    A batch merges into the newest version, whoever wrote it.  The table keeps
+    each id's winning ``update_seq``, so neither an older update nor a replayed
+    batch changes anything.
     """
     updates = topic.stream_files(spark, updates_path, SENTIMENT_UPDATE, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = keyed.read_version(spark, table_root, batch_id)
-        keyed.write_version(apply_updates(before, batch), table_root, batch_id + 1)
+        newest = keyed.latest_version(spark, table_root)
+        keyed.write_version(apply_updates(keyed.read_version(spark, table_root, newest), batch), table_root, newest + 1)
 
     return (
         updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -12,7 +12,8 @@ from postlake.operators.messages import with_status
 from postlake.operators.posts import clean_rows
 from postlake.sources import keyed, lake
 from postlake.streaming import state
-from postlake.streaming.landing import read_ingest_counts, start_topic_to_raw_lake
+from postlake.sources.topic import stream_messages
+from postlake.streaming.landing import land_messages, read_ingest_counts
 from postlake.tables import read_table
 
 
@@ -32,12 +33,13 @@ def test_landing_survives_restart(spark, sf0001, scratch):
     first = msgs.where(F.col("kafka_offset") % 2 == 0)
     second = msgs.where(F.col("kafka_offset") % 2 == 1)
     first.write.parquet(src)
-    args = (spark, src, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck", f"{scratch}/counts")
-    q = start_topic_to_raw_lake(*args, trigger_interval="1 second")
+    start = lambda: land_messages(stream_messages(spark, src), f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck",
+                                  {"processingTime": "1 second"}, f"{scratch}/counts")
+    q = start()
     q.processAllAvailable()
     q.stop()
     second.write.mode("append").parquet(src)
-    q = start_topic_to_raw_lake(*args, trigger_interval="1 second")
+    q = start()
     q.processAllAvailable()
     q.processAllAvailable()
     q.stop()
@@ -78,8 +80,7 @@ def test_clean_stream_equals_backfill(spark, sf0001, scratch):
 def test_keyword_hour_counts_equal_batch(spark, sf0001, scratch):
     msgs = read_table(spark, sf0001, "post_messages")
     _split(msgs, f"{scratch}/topic", 3)
-    q = state.start_keyword_hour_counts(spark, f"{scratch}/topic", f"{scratch}/changes", f"{scratch}/ck",
-                                        max_files_per_trigger=1)
+    q = state.start_keyword_hour_counts(stream_messages(spark, f"{scratch}/topic", 1), f"{scratch}/changes", f"{scratch}/ck")
     q.awaitTermination()
     got = state.keyword_hour_counts(spark, f"{scratch}/changes")
     ok = with_status(msgs).where("status = 'ok' and id is not null and keyword is not null")
@@ -97,13 +98,13 @@ def test_drain_reruns_land_nothing_and_new_messages_land_next(spark, sf0001, scr
     src = f"{scratch}/topic"
     msgs.where(F.col("kafka_offset") % 2 == 0).write.parquet(src)
     t = dt.datetime(2024, 4, 2, 0, 30, tzinfo=dt.timezone.utc)
-    args = (spark, src, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck", t)
-    jobs.drain_topic_to_raw_lake(*args)
+    drain = lambda: jobs.drain_topic_to_raw_lake(stream_messages(spark, src), f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ck", t)
+    drain()
     first = lake.read_raw_lake(spark, f"{scratch}/raw").count()
-    jobs.drain_topic_to_raw_lake(*args)
+    drain()
     assert lake.read_raw_lake(spark, f"{scratch}/raw").count() == first
     msgs.where(F.col("kafka_offset") % 2 == 1).write.mode("append").parquet(src)
-    jobs.drain_topic_to_raw_lake(*args)
+    drain()
     landed = lake.read_raw_lake(spark, f"{scratch}/raw")
     ok = with_status(msgs).where("status = 'ok'")
     assert landed.count() == ok.count()
