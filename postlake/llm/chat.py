@@ -56,14 +56,25 @@ def tokenizer(definition: str):
     return made
 
 
-def masked(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def masked(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Token ranges that lie in the sorted ``spans``, by binary search in the tokens' offsets."""
-    if not spans:
-        return []
-    at = np.array(offsets, np.int64).reshape(-1, 2)
-    first = np.searchsorted(at[:, 0], [s for s, _ in spans], "left")
-    last = np.searchsorted(at[:, 1], [e for _, e in spans], "right")
-    return [(int(a), int(b)) for a, b, (s, e) in zip(first, last, spans) if e > s]
+    spans = spans[spans[:, 1] > spans[:, 0]]
+    first = np.searchsorted(offsets[:, 0], spans[:, 0], "left")
+    return np.column_stack([first, np.searchsorted(offsets[:, 1], spans[:, 1], "right")])
+
+
+def span_lists(spans: list[np.ndarray]) -> pa.ListArray:
+    """One list of ``begin, end`` for each array of pairs."""
+    ends = np.cumsum([0] + [len(x) for x in spans])
+    flat = np.concatenate([np.empty((0, 2), np.int32), *spans]).astype(np.int32)
+    pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["begin", "end"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 50) -> Iterator[pa.RecordBatch]:
+    """Small parts of each batch: a token takes far more memory in Python than in Arrow."""
+    for b in batches:
+        yield from (b.slice(k, rows) for k in range(0, b.num_rows, rows))
 
 
 def format_chats(rows: DataFrame, definition: str, id_col: str = "conv_id", turn: str = "turn",
@@ -80,22 +91,21 @@ def format_chats(rows: DataFrame, definition: str, id_col: str = "conv_id", turn
     """
     turns = rows.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(F.struct(
         F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")))).alias("turns"))
-    ranges = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(definition)
-        for b in batches:
-            for k in range(0, b.num_rows, 200):
-                part = b.slice(k, 200)
-                made = []
-                for turns in part["turns"].to_pylist():
-                    formatted, spans = render([(t["role"], t["text"]) for t in turns])
-                    code = encoder.encode(formatted, add_special_tokens=False)
-                    made.append((formatted, code.ids, code.offsets, masked(code.offsets, spans)))
-                pairs = lambda c: pa.array([[{"begin": x, "end": y} for x, y in m[c]] for m in made], ranges)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([m[0] for m in made], pa.string()), pa.array([m[1] for m in made], pa.list_(pa.int32())),
-                     pairs(2), pairs(3)], ["id", "formatted", "input_ids", "offsets", "loss"])
+        for part in slices(batches):
+            texts, ids, offsets, loss = [], [], [], []
+            for turns in part["turns"].to_pylist():
+                formatted, spans = render([(t["role"], t["text"]) for t in turns])
+                code = encoder.encode(formatted, add_special_tokens=False)
+                texts.append(formatted)
+                ids.append(np.array(code.ids, np.int32))
+                offsets.append(np.array(code.offsets, np.int32).reshape(-1, 2))
+                loss.append(masked(offsets[-1], np.array(spans, np.int32).reshape(-1, 2)))
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())), span_lists(offsets), span_lists(loss)],
+                ["id", "formatted", "input_ids", "offsets", "loss"])
 
     kind = turns.schema["id"].dataType.simpleString()
     span = "array<struct<begin:int,end:int>>"
@@ -112,11 +122,12 @@ def read_back(chats: DataFrame, id_col: str = "conv_id") -> DataFrame:
     shape = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             turns, losses, sizes = [], [], []
-            for formatted, offsets, loss in zip(*(b[c].to_pylist() for c in ("formatted", "offsets", "loss"))):
+            for formatted, offsets, loss in zip(b["formatted"].to_pylist(), b["offsets"], b["loss"].to_pylist()):
+                begin, end = (offsets.values.field(k).to_numpy() for k in (0, 1))
                 turns.append([{"role": r, "text": t} for r, t in parse(formatted)])
-                losses.append("".join(unescape(formatted[offsets[x["begin"]]["begin"]:offsets[x["end"] - 1]["end"]]) for x in loss))
+                losses.append("".join(unescape(formatted[begin[x["begin"]]:end[x["end"] - 1]]) for x in loss))
                 sizes.append(len(formatted))
             yield pa.RecordBatch.from_arrays([b["id"], pa.array(turns, shape), pa.array(losses, pa.string()), pa.array(sizes, pa.int64())],
                                              ["id", "turns", "loss_text", "formatted_chars"])
