@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def in_units(docs: DataFrame, text: str, unit_bytes: int = 12_000_000) -> tuple[DataFrame, int]:
+def in_units(docs: DataFrame, text: str, unit_bytes: int = 6_000_000) -> tuple[DataFrame, int]:
     """``docs`` with a column ``unit``, and the bits that number the hash buckets.
 
     The unit depends on the whole row's text and not on where the row was read,
