@@ -94,7 +94,7 @@ def training_pipeline(text_col: str = "cleaned_text", label_col: str = "sentimen
     """
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=" ", gaps=True, minTokenLength=1),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 15, binary=True),
         StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(maxIter=200, regParam=0.02, elasticNetParam=1.0, family="multinomial"),
     ])
