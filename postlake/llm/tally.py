@@ -36,6 +36,19 @@ def in_units(docs: DataFrame, text: str, unit_bytes: int = 6_000_000) -> tuple[D
     return docs.withColumn("unit", F.pmod(F.xxhash64(*hashed), F.lit(units))), max(3, units.bit_length())
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes byte by byte: all first bytes, then all second ones.
+
+    Neighbours share their leading bytes, which the shuffle's compression then drops.
+    """
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> bytes:
+    """Undo ``pack``, up to the bytes of the array."""
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.tobytes()
+
+
 def totals(units: DataFrame, bits: int, tally: Tally) -> DataFrame:
     """``unit, bucket, totals``: for each unit, the totals of its items in hash order."""
 
@@ -48,13 +61,13 @@ def totals(units: DataFrame, bits: int, tally: Tally) -> DataFrame:
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "unit": pa.array(np.full(len(full), table["unit"][0].as_py()), pa.int64()),
-            "hashes": pa.array([hashes[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+            "hashes": pa.array([pack(hashes[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()),
             "counts": pa.array([counts[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
         })
 
     def add(table: pa.Table) -> pa.Table:
         sent = table["hashes"].to_pylist()
-        hashes = np.frombuffer(b"".join(sent), np.uint64)
+        hashes = np.frombuffer(b"".join(map(unpack, sent)), np.uint64)
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
         _, item = np.unique(hashes, return_inverse=True)
         total = np.bincount(item, weights=counts).astype(np.float32)[item]
