@@ -28,6 +28,11 @@ def top_k(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
 
 # ------------------------------------------------------------------ raw lake health
 
+def with_text_digest(raw: DataFrame) -> DataFrame:
+    """``raw`` with a 256-bit digest in place of the text, to compare rows without shuffling texts."""
+    return raw.withColumn("text", F.unhex(F.sha2("text", 256)))
+
+
 def ingest_hour_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("year", "month", "day", "hour").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -35,8 +40,8 @@ def ingest_hour_counts(raw: DataFrame) -> DataFrame:
 def raw_quality_by_ingest_hour(raw: DataFrame) -> DataFrame:
     """Per ingest hour: rows, nulls per column, bad dates, exact repeats.
 
-    Exact repeats come from a distinct over whole rows within the hour, which
-    is a partial-aggregated shuffle keyed by the full row.
+    Exact repeats come from a distinct over whole rows within the hour, the text
+    taken by its digest.
     """
     parts = ["year", "month", "day", "hour"]
     base = raw.groupBy(*parts).agg(
@@ -46,7 +51,7 @@ def raw_quality_by_ingest_hour(raw: DataFrame) -> DataFrame:
         _count_if(F.col("text").isNull()).alias("null_texts"),
         _count_if(parse_event_time("date").isNull()).alias("bad_dates"),
     )
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*parts).agg(
+    distinct_rows = with_text_digest(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*parts).agg(
         F.sum(F.col("n") - 1).cast("bigint").alias("exact_repeats")
     )
     return base.join(distinct_rows, parts, "left").select(
@@ -138,7 +143,7 @@ def new_posts_by_ingest_day(raw: DataFrame) -> DataFrame:
 
 def deliveries_per_post(raw: DataFrame) -> DataFrame:
     """Per post id: deliveries, distinct keywords and ingest hours, first/last ingest, repeats."""
-    rows = raw.where(F.col("id").isNotNull())
+    rows = with_text_digest(raw.where(F.col("id").isNotNull()))
     whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     return whole.withColumn("ingest_hour", ingest_hour_start()).groupBy("id").agg(
         F.sum("n").cast("bigint").alias("deliveries"),
@@ -150,6 +155,22 @@ def deliveries_per_post(raw: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_stages(found: DataFrame, raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per keyword and event day, how many found posts landed in the lake and got a label.
+
+    ``found`` has one row per ``keyword, id, date``.  A post counts as landed when
+    the lake holds it under the same keyword; repeats count once.
+    """
+    landed = raw.select("keyword", "id").distinct().withColumn("landed", F.lit(True))
+    scored = labels.where(F.col("sentiment").isNotNull()).select("id").distinct().withColumn("scored", F.lit(True))
+    posts = found.select("keyword", "id", F.to_date("date").alias("event_day")).distinct()
+    return posts.join(landed, ["keyword", "id"], "left").join(scored, "id", "left").groupBy("keyword", "event_day").agg(
+        F.count(F.lit(1)).alias("found"),
+        _count_if(F.col("landed")).alias("landed"),
+        _count_if(F.col("landed") & F.col("scored")).alias("scored"),
+    )
+
+
 # ------------------------------------------------------------------ topic
 
 def topic_partition_summary(decoded: DataFrame) -> DataFrame:

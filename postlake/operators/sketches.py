@@ -1,67 +1,20 @@
-"""Bounded-memory frequency estimates: Misra-Gries heavy hitters.
-
-Each task keeps at most ``k`` counters while it streams its tokens
-(vectorised per Arrow batch), so only ``k`` rows per task are shuffled.  The
-per-task summaries are merged by summing counters and subtracting the
-``(k+1)``-th largest; every estimate then undercounts by at most
-``N / (k + 1)`` (mergeable summaries, Agarwal et al. 2012).
-"""
+"""Frequent terms from a sketch of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.shipping import ship_module
-
-SUMMARY_SCHEMA = "term string, count long, total long"
-
-
-def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summaries(k: int, text: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            toks = pdf[text].fillna("").str.split(" ").explode()
-            toks = toks[toks != ""]
-            total += int(len(toks))
-            for t, c in toks.value_counts().items():
-                counts[t] = counts.get(t, 0) + int(c)
-            counts = _reduce(counts, k)
-        rows = [(t, c, 0) for t, c in counts.items()] + [(None, 0, total)]
-        yield pd.DataFrame(rows, columns=["term", "count", "total"])
-    return run
-
 
-def heavy_terms(posts: DataFrame, share: float = 0.01, error: float = 0.0005, text: str = "cleaned_text") -> DataFrame:
-    """Terms making up at least ``share`` of all tokens, with counts within ``error * N``.
+def heavy_terms(posts: DataFrame, share: float = 0.01, tracked: int = 10_000, text: str = "cleaned_text") -> DataFrame:
+    """Terms making up at least ``share`` of all tokens, with estimated counts.
 
-    Terms whose estimate reaches ``share - 2 * error`` (as a share of N) are
-    returned; with ``error`` well below ``share / 2`` no term under half the
-    share can reach it.
+    Every task keeps a sketch of ``tracked`` terms and only sketches are merged.
+    Estimates never fall below the true count and exceed it by at most
+    ``3.5 / tracked`` of all tokens, so no frequent term is missed.
     """
-    k = int(1.0 / error) + 1
-    ship_module(__name__)
-    summ = posts.select(text).mapInPandas(_summaries(k, text), SUMMARY_SCHEMA).persist()
-    n_total = summ.agg(F.sum("total")).first()[0] or 0
-    merged = summ.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("count").alias("count"))
-    kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("m")
-    ).first()
-    cut = kth.m if kth.n == k + 1 else 0
-    est = merged.select("term", (F.col("count") - F.lit(cut)).alias("count_estimate"))
-    summ.unpersist()
-    floor = (share - 2 * error) * n_total
-    return est.where((F.col("count_estimate") > 0) & (F.col("count_estimate") >= floor)).select(
-        "term", F.col("count_estimate").cast("double").alias("count_estimate")
-    )
+    terms = posts.select(F.explode(F.split(text, " ")).alias("term")).where("term != ''")
+    sketch = F.expr(f"approx_top_k(term, {int(2 / share)}, {tracked})")
+    top = terms.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top")).select("n", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("count_estimate"))

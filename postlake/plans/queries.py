@@ -191,6 +191,14 @@ def drain_topic_to_raw_lake_query(spark: SparkSession, d: str,
     return lake.read_raw_lake(spark, f"{work}/raw")
 
 
+def repair_lost_usernames_query(spark: SparkSession, d: str) -> DataFrame:
+    """The raw lake after usernames that an ingest hour lost were refilled."""
+    work = session.work_dir(spark, "usernames")
+    lake.write_raw(_t(spark, d, "raw_posts"), f"{work}/raw", "landed")
+    jobs.repair_lost_usernames(spark, f"{work}/raw", _t(spark, d, "source_posts"), f"{work}/repairs")
+    return lake.read_raw_lake(spark, f"{work}/raw")
+
+
 def clean_ingest_day_query(spark: SparkSession, d: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     root = session.work_dir(spark, "cleaned")
     jobs.clean_ingest_day(_t(spark, d, "raw_posts"), root, day, _stop_words(spark, d))
@@ -210,11 +218,17 @@ def export_serving_table_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def model_input_query(spark: SparkSession, d: str) -> DataFrame:
-    return _serving(spark, d).select("id", model_text("cleaned_text").alias("model_text"))
+    root = session.work_dir(spark, "serving")
+    keyed.write_version(_serving(spark, d), root, 0)
+    ranges = keyed.read_version(spark, root, 0).select("id", "cleaned_text").repartitionByRange("id")
+    return ranges.select("id", model_text("cleaned_text").alias("model_text"))
 
 
 def preview_rows_query(spark: SparkSession, d: str) -> DataFrame:
-    return _serving(spark, d).orderBy("id").limit(5)
+    raw = _t(spark, d, "raw_posts")
+    first = raw.select("id").where(F.col("id").isNotNull()).distinct().orderBy("id").limit(5)
+    # Only the rows of these few posts are cleaned.
+    return serving_rows(clean_rows(raw.join(F.broadcast(first), "id"), _stop_words(spark, d))).orderBy("id")
 
 
 # ------------------------------------------------------------------ sentiment
@@ -301,6 +315,13 @@ def raw_quality_by_ingest_hour_query(spark: SparkSession, d: str) -> DataFrame:
     return reports.raw_quality_by_ingest_hour(_t(spark, d, "raw_posts"))
 
 
+def reconcile_stages_query(spark: SparkSession, d: str) -> DataFrame:
+    """Found, landed and labelled posts per keyword and event day, to see what failed runs missed."""
+    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent", "date"))
+    found = search_op(posts, _keywords(spark, d))
+    return reports.reconcile_stages(found, _t(spark, d, "raw_posts"), _t(spark, d, "sentiment_current"))
+
+
 def unparseable_dates_query(spark: SparkSession, d: str) -> DataFrame:
     return reports.unparseable_dates(_t(spark, d, "raw_posts"))
 

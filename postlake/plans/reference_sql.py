@@ -340,6 +340,22 @@ k AS (SELECT u.username, count(DISTINCT r.keyword) AS keywords FROM uniq u JOIN
 SELECT a.*, k.keywords FROM a JOIN k USING (username)"""
 
 
+RECONCILE_STAGES_SQL = f"""WITH found AS MATERIALIZED ({KEYWORD_SEARCH_SQL}),
+posts AS (SELECT DISTINCT f.keyword, f.id, CAST(s.date AS DATE) AS event_day FROM found f JOIN source_posts s USING (id)),
+landed AS (SELECT DISTINCT keyword, id, 1 AS landed FROM raw_posts),
+scored AS (SELECT DISTINCT id, 1 AS scored FROM sentiment_current WHERE sentiment IS NOT NULL)
+SELECT p.keyword, p.event_day, count(*) AS found, count(l.landed) AS landed, count(l.landed * s.scored) AS scored
+FROM posts p LEFT JOIN landed l ON l.keyword = p.keyword AND l.id = p.id LEFT JOIN scored s ON s.id = p.id
+GROUP BY p.keyword, p.event_day"""
+
+REPAIR_LOST_USERNAMES_SQL = """WITH seen AS (
+  SELECT id, username, row_number() OVER (PARTITION BY id ORDER BY year DESC, month DESC, day DESC, hour DESC, username) AS n
+  FROM raw_posts WHERE username IS NOT NULL),
+posted AS (SELECT id, min("user".username) AS username FROM source_posts GROUP BY id)
+SELECT r.id, coalesce(r.username, s.username, p.username) AS username, r.text, r.date, r.keyword, r.year, r.month, r.day, r.hour
+FROM raw_posts r LEFT JOIN seen s ON s.id = r.id AND s.n = 1 LEFT JOIN posted p ON p.id = r.id"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -389,4 +405,5 @@ def all_sql() -> dict[str, str]:
         "top_mentioned_users": TOP_MENTIONED_USERS_SQL,
         "keyword_overlap": KEYWORD_OVERLAP_SQL,
         "author_activity": AUTHOR_ACTIVITY_SQL,
+        "repair_lost_usernames": REPAIR_LOST_USERNAMES_SQL,
     }

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.schemas import CLEANED_POST, INGEST_PARTS, POST_RECORD, RAW_POST
 
@@ -42,9 +43,13 @@ def write_raw(rows: DataFrame, root: str, batch: str) -> None:
     Writing a batch again replaces what it wrote before, so a replay adds nothing.
     Rows of one hour gather in few files, but a large hour is split over tasks.
     """
+    replace_batches(rows.select(*[f.name for f in RAW_POST.fields]).withColumn("batch", F.lit(batch)), root)
+
+
+def replace_batches(rows: DataFrame, root: str) -> None:
+    """Write raw rows with their ``batch``, each hour and batch replacing what it held before."""
     (
-        _padded_parts(rows.select(*[f.name for f in RAW_POST.fields]))
-        .withColumn("batch", F.lit(batch))
+        _padded_parts(rows)
         .hint("rebalance", *INGEST_PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -58,6 +63,11 @@ def read_raw_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_POST).parquet(root).select(*[f.name for f in RAW_POST.fields])
 
 
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lake with the name of the batch that each row landed in."""
+    return spark.read.schema(StructType([*RAW_POST.fields, StructField("batch", StringType())])).parquet(root)
+
+
 def ingest_day(raw: DataFrame, day: dt.date | str) -> DataFrame:
     """The rows of one ingest day; on a lake only that day's folders are listed and read."""
     if isinstance(day, str):

@@ -9,9 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from compare import duck
+from compare import diff, duck, duck_rows, spark_rows
 from postlake.plans import queries
-from postlake.plans.reference_sql import UNIQUE_CTE, SERVING_CTE
+from postlake.plans.reference_sql import RECONCILE_STAGES_SQL, SERVING_CTE, UNIQUE_CTE
 
 
 def _unique_posts(data_dir):
@@ -131,3 +131,9 @@ def test_trained_classifier_holds_out_well(spark, request):
     hits = pred.where(F.col("sentiment") == F.col("rated")).count()
     assert n >= 100
     assert hits / n >= 0.70
+
+
+def test_reconciled_stages_match_reference(spark, sf0001):
+    got = spark_rows(queries.reconcile_stages_query(spark, sf0001))
+    want = duck_rows(duck(sf0001), RECONCILE_STAGES_SQL)
+    assert got == want, diff(got, want)
