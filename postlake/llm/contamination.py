@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from postlake.session import checkpoint_root, work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: More benchmark terms than this are joined by a shuffle instead of being sent to every task.
-BROADCAST_TERMS = 1_000_000
+#: Benchmark tables above this size are joined by a shuffle instead of being sent to every task.
+BROADCAST_BYTES = 100_000_000
 
 
 def terms(text: Column) -> Column:
@@ -27,8 +27,9 @@ def phrases(items: DataFrame, width: int, id_col: str, text: str) -> DataFrame:
 
 
 def known(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast if it has few rows; larger ones are left to a shuffled join."""
-    return F.broadcast(small) if small.count() <= BROADCAST_TERMS else small
+    """``small`` marked for broadcast if its rows take few bytes; a larger table is left to a shuffled join."""
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(small) if size <= BROADCAST_BYTES else small
 
 
 def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text: str = "text",

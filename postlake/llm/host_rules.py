@@ -66,7 +66,8 @@ def host_verdicts(docs: DataFrame, id_col: str = "doc_id", text: str = "text", h
     more than ``max_symbols_per_word`` markup symbols a word.  Failures are
     counted by host, their rate is drawn towards the rate of all hosts by a beta
     prior fitted to them (``host_rate``), and a host above ``max_host_rate`` loses
-    all its texts.  ``kept`` is false where the text or its host fails.
+    all its texts.  ``kept`` is false where ``base_failed`` holds or the host is lost;
+    markup alone counts against the host only.
 
     Returns ``id_col``, ``host``, the counts and those columns, for every row.  A
     null text counts as empty and fails; texts without a host form one host.
