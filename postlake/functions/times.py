@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -22,14 +22,12 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_event_time(s: str | Column) -> Column:
-    """Parse an event-time string into a timestamp; null when it does not parse."""
+    """Parse an event-time string into a timestamp; null when it does not parse.
+
+    A string without an offset is read in the session time zone, which is UTC here.
+    """
     c = _col(s)
-    shape_ok = c.rlike(EVENT_TIME_PATTERN)
-    norm = F.regexp_replace(c, "T", " ")
-    norm = F.regexp_replace(norm, "Z$", "+00:00")
-    norm = F.when(norm.rlike(r"[+-]\d{2}:\d{2}$"), norm).otherwise(F.concat(norm, F.lit("+00:00")))
-    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(shape_ok, parsed)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def date_parts(ts: str | Column) -> dict[str, Column]:

@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import clean_text, remove_stopwords
 from postlake.functions.times import date_parts, ingest_date, ingest_hour_start, parse_event_time
-from postlake.schemas import CLEANED_POST, SERVING_POST
+from postlake.schemas import CLEANED_POST, POST_RECORD, SERVING_POST
 
 CLEANED_COLUMNS = [f.name for f in CLEANED_POST.fields]
 SERVING_COLUMNS = [f.name for f in SERVING_POST.fields]
 
 
+def latest_deliveries(raw: DataFrame) -> DataFrame:
+    """Equal deliveries of a post as one raw row, under their latest ingest hour.
+
+    A post is delivered again each hour that a search finds it, so this leaves far
+    fewer rows to clean.  Per-post choices prefer the latest delivery and lose nothing.
+    """
+    landed = raw.groupBy(*[f.name for f in POST_RECORD.fields]).agg(F.max(ingest_hour_start()).alias("landed"))
+    return landed.withColumns(date_parts("landed")).drop("landed")
+
+
 def clean_rows(raw: DataFrame, stop_words: list[str], keep_raw: bool = False) -> DataFrame:
     """One cleaned row per raw row, repeats kept (map-only, JVM expressions only).
 

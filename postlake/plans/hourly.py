@@ -44,7 +44,7 @@ class Stores:
 
     def seed(self, spark: SparkSession, data_dir: str) -> None:
         """Load the stores' starting contents from a folder of tables."""
-        read_table(spark, data_dir, "post_messages").write.mode("overwrite").parquet(self.topic)
+        read_table(spark, data_dir, "post_messages").write.parquet(self.topic)
         raw = read_table(spark, data_dir, "raw_posts")
         lake.write_raw(raw, self.raw_lake, "seed")
         words = stop_word_list(read_table(spark, data_dir, "stop_words"))

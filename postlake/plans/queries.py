@@ -26,7 +26,7 @@ from postlake.operators import dedup, merge, reports
 from postlake.operators.messages import decode_messages as decode_op
 from postlake.operators.messages import encode_messages as encode_op
 from postlake.operators.messages import quarantined, status_counts, with_status
-from postlake.operators.posts import clean_rows, post_summary, serving_rows
+from postlake.operators.posts import clean_rows, latest_deliveries, post_summary, serving_rows
 from postlake.operators.search import (
     cap_per_keyword,
     flatten_posts,
@@ -62,8 +62,7 @@ def _keywords(spark: SparkSession, d: str) -> list[str]:
 
 
 def _cleaned(spark: SparkSession, d: str, keep_raw: bool = False) -> DataFrame:
-    raw = session.spread(_t(spark, d, "raw_posts"))
-    return clean_rows(raw, _stop_words(spark, d), keep_raw=keep_raw)
+    return clean_rows(latest_deliveries(_t(spark, d, "raw_posts")), _stop_words(spark, d), keep_raw=keep_raw)
 
 
 def _serving(spark: SparkSession, d: str) -> DataFrame:
@@ -82,13 +81,13 @@ def _messages(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ text and time
 
 def clean_text_query(spark: SparkSession, d: str) -> DataFrame:
-    posts = session.spread(_t(spark, d, "source_posts"))
+    posts = _t(spark, d, "source_posts")
     return posts.select("id", clean_text("rawContent").alias("text"))
 
 
 def remove_stopwords_query(spark: SparkSession, d: str) -> DataFrame:
     words = _stop_words(spark, d)
-    return session.spread(_t(spark, d, "source_posts")).select(
+    return _t(spark, d, "source_posts").select(
         "id", remove_stopwords(clean_text("rawContent"), words).alias("cleaned_text")
     )
 
@@ -106,7 +105,7 @@ def format_event_time_query(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ search and collect
 
 def keyword_search_query(spark: SparkSession, d: str) -> DataFrame:
-    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent"))
+    posts = _t(spark, d, "source_posts").select("id", "rawContent")
     return search_op(posts, _keywords(spark, d)).select("keyword", "id")
 
 
@@ -117,12 +116,12 @@ def posts_in_trailing_week_query(spark: SparkSession, d: str, as_of: dt.date = D
 
 
 def cap_posts_per_keyword_query(spark: SparkSession, d: str, k: int = 1000) -> DataFrame:
-    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent", "date"))
+    posts = _t(spark, d, "source_posts").select("id", "rawContent", "date")
     return cap_per_keyword(search_op(posts, _keywords(spark, d)), k).select("keyword", "id", "rank")
 
 
 def flatten_source_posts_query(spark: SparkSession, d: str) -> DataFrame:
-    return flatten_posts(search_op(session.spread(_t(spark, d, "source_posts")), _keywords(spark, d)))
+    return flatten_posts(search_op(_t(spark, d, "source_posts"), _keywords(spark, d)))
 
 
 def collect_posts_query(spark: SparkSession, d: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -317,7 +316,7 @@ def raw_quality_by_ingest_hour_query(spark: SparkSession, d: str) -> DataFrame:
 
 def reconcile_stages_query(spark: SparkSession, d: str) -> DataFrame:
     """Found, landed and labelled posts per keyword and event day, to see what failed runs missed."""
-    posts = session.spread(_t(spark, d, "source_posts").select("id", "rawContent", "date"))
+    posts = _t(spark, d, "source_posts").select("id", "rawContent", "date")
     found = search_op(posts, _keywords(spark, d))
     return reports.reconcile_stages(found, _t(spark, d, "raw_posts"), _t(spark, d, "sentiment_current"))
 
@@ -455,6 +454,17 @@ def stream_label_upserts_query(spark: SparkSession, d: str) -> DataFrame:
     return keyed.read_latest(spark, f"{w}/table").select("id", "sentiment")
 
 
+def stream_labelled_posts_query(spark: SparkSession, d: str) -> DataFrame:
+    """Each post with its latest label, once the post and a score have both arrived."""
+    from postlake.schemas import SENTIMENT_UPDATE
+    from postlake.streaming.labelled import labelled_posts, start_labelled_posts
+    w = session.work_dir(spark, "labelled")
+    updates = topic.stream_files(spark, table_path(d, "sentiment_updates"), SENTIMENT_UPDATE)
+    for stream in start_labelled_posts(_messages(spark, d), updates, w):
+        _await(stream)
+    return labelled_posts(spark, w)
+
+
 def stream_clean_raw_lake_query(spark: SparkSession, d: str) -> DataFrame:
     from postlake.streaming import state
     session.use_utc(spark)

@@ -59,20 +59,3 @@ def builder(app_name: str = "postlake", master: str | None = None) -> SparkSessi
     if master:
         b = b.master(master)
     return b
-
-
-def spread(df):
-    """Give CPU-heavy row-wise work at least one partition per core.
-
-    A small input file can scan as one or two partitions, leaving most cores
-    idle during text cleaning.  When a batch DataFrame has fewer partitions
-    than the cluster's default parallelism it is round-robin repartitioned
-    (skew-free); on large inputs the scan already has more splits than cores
-    and nothing changes.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

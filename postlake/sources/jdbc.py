@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlake.operators.merge import replace_labels
 
@@ -61,6 +60,6 @@ def merge_labels(spark: SparkSession, labels: DataFrame, url: str, table: str,
     """
     props = properties or {}
     current = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()
-    merged = replace_labels(current.select("id", "sentiment"), labels).checkpoint()
+    merged = replace_labels(current.select("id", "sentiment"), labels).select("id", "sentiment").checkpoint()
     replace_rows(merged, url, table, props)
-    return merged.select("id", F.col("sentiment"))
+    return merged

@@ -11,7 +11,9 @@ from postlake.functions.text import clean_text, model_text, normalise_stop_words
 from postlake.functions.times import format_event_time, parse_event_time
 from postlake.operators.merge import apply_updates, label_changes
 from postlake.operators.messages import encode_messages, with_status
+from postlake.operators.posts import latest_deliveries
 from postlake.operators.search import cap_per_keyword, keyword_search
+from postlake.schemas import RAW_POST
 
 
 def test_clean_text_cases(spark):
@@ -56,10 +58,11 @@ def test_parse_and_format_event_time(spark):
     df = spark.createDataFrame([
         ("2024-01-01 03:00:00+07:00",), ("2024-03-05T10:22:13Z",), ("2024-03-05 10:22:13.12",),
         ("nope",), ("",), ("2024-02-30 00:00:00+00:00",), ("03/05/2024 10:00",), (None,),
+        ("2024-03-05 10:22:13\n",), ("2024-03-05",), ("2024-03-05 24:00:00",), ("2024-03-05 10:22:13+19:00",),
     ], "s string")
     got = [r.ts for r in df.select(F.date_format(parse_event_time("s"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ts")).collect()]
     assert got == ["2023-12-31 20:00:00.000000", "2024-03-05 10:22:13.000000", "2024-03-05 10:22:13.120000",
-                   None, None, None, None, None]
+                   *[None] * 9]
     ts = spark.createDataFrame([(dt.datetime(2024, 3, 5, 10, 22, 13, 120000),), (dt.datetime(2024, 3, 5, 10, 22, 13),)],
                                "t timestamp")
     wire = [r.w for r in ts.select(format_event_time("t").alias("w")).collect()]
@@ -68,6 +71,14 @@ def test_parse_and_format_event_time(spark):
     assert all(r.t == r.b for r in back)
 
 
+def test_equal_deliveries_become_the_latest_one(spark):
+    rows = [(1, "u", "t", "d", "k", 2023, 12, 31, 23), (1, "u", "t", "d", "k", 2024, 1, 1, 0), (1, "u", "t", "d", "k", 2024, 1, 1, 0),
+            (1, "u", "other", "d", "k", 2023, 5, 2, 7), (2, None, None, None, None, 2024, 2, 29, 5), (2, None, None, None, None, 2024, 2, 28, 6)]
+    raw = spark.createDataFrame(rows, RAW_POST)
+    got = latest_deliveries(raw).select(raw.columns).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [rows[1], rows[3], rows[4]]))
+
+
 def test_keyword_search_boundaries_and_literals(spark):
     posts = spark.createDataFrame([
         (1, "VIEW promo"), (2, "preview"), (3, "axb"), (4, "#view!!!"), (5, None), (6, "a.b c"), (7, "éview"),
