@@ -19,13 +19,13 @@ def grams(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarra
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                   order: int = 2, alpha: float = 0.4) -> DataFrame:
+                   order: int = 3, alpha: float = 0.4) -> DataFrame:
     """Stupid-backoff score of every text against the counts of all other texts.
 
-    A word after a known history scores the count of both over the count of the
-    history; an unseen pair backs off to the shorter history at ``alpha`` times
-    the score, down to the word's share of all words, and a word that no other
-    text holds counts as one occurrence.  The text's own n-grams are taken off
+    A word after a known history of up to ``order - 1`` words scores the count of
+    both over the count of the history; an unseen sequence backs off to the shorter
+    history at ``alpha`` times the score, down to the word's share of all words, and
+    a word that no other text holds counts as one occurrence.  The text's own n-grams are taken off
     the totals first, so rare text scores low even though the corpus holds it.
 
     Returns ``id_col, n_words, log_score`` (sum of natural logarithms) and

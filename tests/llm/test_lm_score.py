@@ -9,6 +9,7 @@ import pytest
 from made import ODD, texts
 
 from postlake.llm.lm_score import backoff_scores
+from postlake.llm.queries import score_by_backoff
 
 
 def plain(rows, order, alpha=0.4):
@@ -42,3 +43,10 @@ def test_equals_plain_counts(spark, order):
         assert got[doc].log_score == pytest.approx(score, rel=1e-5, abs=1e-9)
         assert (got[doc].mean_log_score is None) == (n == 0)
     assert backoff_scores(df.limit(0)).count() == 0
+
+
+def test_usual_pairs_in_an_unusual_order_score_low(spark, scratch):
+    rows = list(enumerate(["a b c"] * 20 + ["x b y"] * 20 + ["a b c", "a b y"]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.log_score for r in score_by_backoff(spark, scratch).collect()}
+    assert got[41] < got[40] - 1
