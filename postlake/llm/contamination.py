@@ -40,18 +40,23 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, id_col: st
     For each window of ``width`` terms (a shorter item is one window), the
     ``anchors`` rarest terms' lists are shifted by their place in the window and
     intersected.  What remains is compared term by term: an equal run is a phrase
-    match, others are proximity matches, whose rare terms stand at most ``slack``
-    places from where the window has them.
+    match.  A proximity match has the window's terms up to ``slack`` places after
+    where an equal run would have them, and may lack ``slack`` of them, but no more
+    than a fifth: so it still holds after as many words were put in, left out or
+    replaced.  One more rare term is looked up for each that may be lacking, so
+    that enough of them remain to find it.
 
     New columns, which replace those of the same names: ``n_words``; ``passages``
-    and ``near`` (arrays of ``begin``, ``length``, ``items``); ``n_hit``, words in
-    passages; ``hit_items``, sorted as strings.  Null and empty texts have no
-    words, null item ids are left out of ``hit_items``, rows that repeat get the
+    and ``near`` (arrays of ``begin``, ``length``, ``items``) for phrase and
+    proximity matches; ``n_hit``, words in passages; ``hit_items``, sorted as
+    strings; ``near_items``, those with proximity matches only.  Null and empty texts have no
+    words, null item ids are left out of the items, rows that repeat get the
     same answer, and an empty table on either side gives no matches.
     """
     checkpoint_root(docs.sparkSession)
     sought = phrases(items, width, item_col, text).checkpoint()
-    placed = sought.select("phrase", F.posexplode("terms").alias("place", "term"))
+    lost = f"least({slack}, size({{}}) div 5)"
+    placed = sought.select("phrase", F.expr(lost.format("terms")).alias("lost"), F.posexplode("terms").alias("place", "term"))
     vocabulary = placed.groupBy("term").agg(F.min("phrase").alias("any")).select(
         "term", F.monotonically_increasing_id().alias("term_id")).checkpoint()
     of = F.xxhash64(F.col(id_col), F.col(text))
@@ -62,35 +67,42 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, id_col: st
     postings = docs.sparkSession.read.parquet(store)
 
     seen = vocabulary.join(postings.groupBy("term_id").count(), "term_id", "left")
-    ranked = placed.groupBy("phrase", "term").agg(F.min("place").alias("place")).join(seen, "term").groupBy("phrase").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "term_id", "place"))),
-                1, anchors).alias("rarest"))
-    # A window with a term that no text holds cannot occur.
-    rarest = ranked.where("rarest[0].n > 0").select(
-        "phrase", F.size("rarest").alias("needed"), F.posexplode("rarest").alias("rank", "r")).select(
+    ranked = placed.groupBy("phrase", "lost", "term").agg(F.min("place").alias("place")).join(seen, "term").groupBy("phrase", "lost").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "term_id", "place"))).alias("all"))
+    # Terms that no text holds are lacking everywhere; a window with too many of them cannot occur.
+    spare = ranked.withColumn("spare", F.expr("lost - size(filter(all, x -> x.n = 0))")).where("spare >= 0")
+    rarest = spare.select("phrase", "spare", F.expr(f"slice(filter(all, x -> x.n > 0), 1, int({anchors} + spare))").alias("rarest")).select(
+        "phrase", F.expr("greatest(1, size(rarest) - spare)").alias("needed"), F.posexplode("rarest").alias("rank", "r")).select(
         "phrase", "needed", F.expr("shiftleft(1, rank)").alias("bit"), "r.term_id", "r.place").checkpoint()
     begin = F.col("at") - F.col("place")
     lists = postings.join(known(rarest), "term_id").select("doc", "phrase", "needed", "bit", (
-        F.explode(F.sequence(begin - slack, begin + slack)) if slack else begin).alias("begin"))
-    met = lists.where("begin >= 0").groupBy("doc", "phrase", "begin").agg(
-        F.max("needed").alias("needed"), F.bit_or("bit").alias("bits")).where("bit_count(bits) = needed")
+        F.explode(F.sequence(begin - slack, begin)) if slack else begin).alias("begin"))
+    met = lists.where(F.col("begin") >= -slack).groupBy("doc", "phrase", "begin").agg(
+        F.max("needed").alias("needed"), F.bit_or("bit").alias("bits")).where("bit_count(bits) >= needed")
     spots = met.join(known(sought), "phrase").groupBy("doc").agg(
         F.collect_list(F.struct("begin", "terms", "items")).alias("_spots"))
 
-    new = ("n_words", "passages", "near", "n_hit", "hit_items")
+    new = ("n_words", "passages", "near", "n_hit", "hit_items", "near_items")
     old = [c for c in docs.columns if c not in new]
     joined = docs.select(*[docs[c] for c in old], of.alias("_doc")).join(
         spots.withColumnRenamed("doc", "_doc"), "_doc", "left")
     split = joined.withColumn("_terms", terms(F.coalesce(F.col(text), F.lit(""))))
-    equal = "slice(_terms, x.begin + 1, size(x.terms)) = x.terms"
-    shape = "x -> struct(x.begin as begin, size(x.terms) as length, x.items as items)"
+    equal = "x.begin >= 0 and slice(_terms, greatest(x.begin, 0) + 1, size(x.terms)) = x.terms"
+    # An equal run is also met from up to ``slack`` places before it, which makes no other match.
+    beside = f"exists(sequence(0, {slack}), d -> slice(_terms, greatest(x.begin + d, 0) + 1, size(x.terms)) = x.terms)"
+    there = (f"filter(x.terms, (t, i) -> array_contains(slice(_terms, greatest(x.begin + i, 0) + 1, "
+             f"greatest(0, least(x.begin + i, 0) + {slack + 1})), t))")
+    close = f"not {beside} and size({there}) >= size(x.terms) - {lost.format('x.terms')}"
+    shape = "x -> struct(greatest(x.begin, 0) as begin, size(x.terms) as length, x.items as items)"
     checked = split.withColumns({
         "n_words": F.size("_terms").cast("long"),
         "passages": F.expr(f"coalesce(transform(filter(_spots, x -> {equal}), {shape}), array())"),
-        "near": F.expr(f"coalesce(transform(filter(_spots, x -> not ({equal})), {shape}), array())"),
+        "near": F.expr(f"coalesce(transform(filter(_spots, x -> {close}), {shape}), array())"),
     })
     return checked.select(
         *old, "n_words", "passages", "near",
         F.expr("size(array_distinct(flatten(transform(passages, x -> sequence(x.begin, x.begin + x.length - 1)))))")
         .cast("long").alias("n_hit"),
-        F.expr("sort_array(array_distinct(flatten(transform(passages, x -> x.items))))").alias("hit_items"))
+        F.expr("sort_array(array_distinct(flatten(transform(passages, x -> x.items))))").alias("hit_items"),
+        F.expr("sort_array(array_except(flatten(transform(near, x -> x.items)), flatten(transform(passages, x -> x.items))))")
+        .alias("near_items"))

@@ -44,11 +44,13 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document come from which benchmark items."""
+    """How many words of every document come from which benchmark items, and which others it holds with a word changed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = contamination.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    found = contamination.find_passages(docs, read_table(spark, data_dir, "benchmark"), slack=1)
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"),
+                        F.sha2(F.array_join("near_items", ","), 256).alias("near_items_sha256"))
 
 
 def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
