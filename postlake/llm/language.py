@@ -86,7 +86,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, id_col: str = "page_id", u
         for b in batches:
             declared, rows = [], []
             for page in as_bytes(b["html"]):
-                m = DECLARED.search(page[:20_000])
+                m = DECLARED.search(page)
                 declared.append(m[1].lower().decode() if m else None)
                 found = trigrams(HIDDEN.sub(b" ", page))
                 fit_of = chances[:, found].sum(1) / LETTERS_PER_CLUE if len(found) else np.zeros(len(names))

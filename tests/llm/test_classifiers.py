@@ -77,9 +77,11 @@ def test_page_language_uses_every_kind_of_evidence(spark):
     page = lambda lang, text: f'<html lang="{lang}"><body><p>{text}</p></body></html>'
     rows = [(i, f"https://site{i % 4}.{k}/x", page(k, prose(r, k))) for i, k in enumerate(["aa", "bb"] * 40)]
     rows += [(100, "http://site0.aa/empty", None), (101, "http://site1.bb:80/", "<p></p>"), (102, None, page("bb", "12 34")), (103, "no address", "")]
+    rows.append((104, None, f"<!-- {'x' * 30_000} -->{page('bb', '12 34')}"))
     got = {x.page_id: x for x in page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs).collect()}
     assert all(got[i].lang == ("aa", "bb")[i % 2] for i in range(80))
     assert (got[100].lang, got[101].lang, got[102].lang) == ("aa", "bb", "bb")
+    assert (got[104].declared, got[104].lang) == ("bb", "bb")
     assert len(got) == len(rows) and 0 <= got[103].score <= 1
     none = page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs.limit(0))
     assert none.where("lang is null").count() == len(rows)
