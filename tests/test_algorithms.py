@@ -133,6 +133,13 @@ def test_trained_classifier_holds_out_well(spark, request):
     assert hits / n >= 0.70
 
 
+def test_few_words_share_a_slot_in_training(spark):
+    from postlake.operators.sentiment import training_pipeline
+    hashing = training_pipeline().getStages()[1]
+    words = spark.createDataFrame([([f"word{i}" for i in range(12_000)],)], "tokens array<string>")
+    assert hashing.transform(words).first().features.numNonzeros() > 0.95 * 12_000
+
+
 def test_reconciled_stages_match_reference(spark, sf0001):
     got = spark_rows(queries.reconcile_stages_query(spark, sf0001))
     want = duck_rows(duck(sf0001), RECONCILE_STAGES_SQL)
