@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import contamination, host_rules, language, line_quality, lm_score, mixture, passages, simhash, toxicity
+from postlake.llm import contamination, host_rules, language, line_quality, lm_score, mixture, passages, simhash, toxicity, whitening
 from postlake.llm.chat import read_back
 from postlake.llm.labelled import held_out
 from postlake.tables import read_table
@@ -77,3 +77,12 @@ def score_toxic_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_by_source_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by source weight takes."""
     return mixture.mix_sources(read_table(spark, data_dir, "documents")).drop("source")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on its table's eight main components, each with variance 1, to compare them fairly."""
+    fixed = read_table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("embedding"))
+    return whitening.whiten(fixed).select(
+        "vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
