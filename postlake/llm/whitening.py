@@ -45,14 +45,15 @@ def packed(vectors: DataFrame, d: int) -> DataFrame:
 
 
 def summed(blocks: DataFrame, d: int, width: int, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """Sum of the ``width`` numbers that ``part`` makes of each matrix; a task sends one row."""
+    """Sums of the ``width`` numbers that ``part`` makes of each matrix; a task sends each number once."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((part(np.frombuffer(m, np.int64).reshape(-1, d)) for b in batches for m in b["x"].to_pylist()), np.zeros(width))
         yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.int64() if kind == "long" else pa.float64()))], ["v"])
 
-    sums = blocks.mapInArrow(each, f"v array<{kind}>").agg(*[F.sum(F.col("v")[k]) for k in range(width)]).first()
-    return np.array([x or 0 for x in sums])
+    parts = blocks.mapInArrow(each, f"v array<{kind}>").select(F.posexplode("v").alias("place", "x"))
+    sums = {r["place"]: r["x"] for r in parts.groupBy("place").agg(F.sum("x").alias("x")).collect()}
+    return np.array([sums[k] for k in range(width)])
 
 
 def bidiagonalise(product: Callable[[np.ndarray], np.ndarray], d: int, most: int, least: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
