@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from postlake.schemas import INGEST_PARTS
 
 
-def refilled_batches(raw: DataFrame, source_posts: DataFrame) -> DataFrame:
-    """All rows of those landed batches in which a null username can be refilled, with it refilled.
+def refilled_hours(raw: DataFrame, source_posts: DataFrame) -> DataFrame:
+    """All rows of those landed hours in which a null username can be refilled, with it refilled.
 
-    ``raw`` has a column ``batch`` beside the raw columns.  The name comes from the
+    ``raw`` has a column ``write`` beside the raw columns, which tells apart what landed
+    in one hour.  The name comes from the
     delivery of the same post with the latest ingest hour (ties: the smallest
     name), or else from the source post.  Rows whose post has no known name keep
     their null.
@@ -22,7 +23,7 @@ def refilled_batches(raw: DataFrame, source_posts: DataFrame) -> DataFrame:
     source = source_posts.groupBy("id").agg(F.min("user.username").alias("posted"))
     names = lost.select("id").distinct().join(seen, "id", "left").join(source, "id", "left").select(
         "id", F.coalesce("seen", "posted").alias("name")).where("name is not null")
-    place = [*INGEST_PARTS, "batch"]
+    place = [*INGEST_PARTS, "write"]
     touched = lost.join(names, "id", "left_semi").select(*place).distinct()
     return raw.join(touched, place, "left_semi").join(names, "id", "left").withColumn(
         "username", F.coalesce("username", "name")).select(*raw.columns)

@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.operators.merge import as_stored
 from postlake.operators.sentiment import lexicon_model_factory
 from postlake.plans import jobs
 from postlake.functions.text import stop_word_list
+from postlake.schemas import SERVING_POST
 from postlake.sources import keyed, lake, topic
 from postlake.tables import read_table
 
@@ -49,8 +51,7 @@ class Stores:
         lake.write_raw(raw, self.raw_lake, "seed")
         words = stop_word_list(read_table(spark, data_dir, "stop_words"))
         jobs.backfill_cleaned_lake(raw, self.cleaned_lake, words)
-        keyed.write_version(read_table(spark, data_dir, "sentiment_current").select("id", "sentiment"),
-                            self.sentiment, 0)
+        keyed.replace_table(as_stored(read_table(spark, data_dir, "sentiment_current")), self.sentiment)
 
 
 def hourly_run(spark: SparkSession, stores: Stores, run_time: dt.datetime, keywords: list[str],
@@ -68,7 +69,7 @@ def hourly_run(spark: SparkSession, stores: Stores, run_time: dt.datetime, keywo
                                              stores.quarantine, stores.drain_checkpoint, run_time),
         lambda: jobs.clean_ingest_day(lake.read_raw_lake(spark, stores.raw_lake), stores.cleaned_lake, as_of, stop_words),
         lambda: jobs.export_serving_table(spark, stores.cleaned_lake, stores.serving),
-        lambda: jobs.score_sentiment_upsert(spark, keyed.read_latest(spark, stores.serving), stores.sentiment, make_model),
+        lambda: jobs.score_sentiment_upsert(spark, keyed.read_latest(spark, stores.serving, SERVING_POST), stores.sentiment, make_model),
     ]
     for stage in stages:
         for attempt in range(retries + 1):

@@ -36,6 +36,7 @@ from postlake.operators.search import (
 )
 from postlake.operators.sentiment import classify, lexicon_model_factory, lexicon_sentiment as lexicon_op
 from postlake.plans import jobs
+from postlake.schemas import SENTIMENT, SERVING_POST, STORED_SENTIMENT
 from postlake.sources import keyed, lake, topic
 from postlake.streaming.landing import land_messages, read_ingest_counts
 from postlake.tables import read_table, table_path
@@ -194,7 +195,7 @@ def repair_lost_usernames_query(spark: SparkSession, d: str) -> DataFrame:
     """The raw lake after usernames that an ingest hour lost were refilled."""
     work = session.work_dir(spark, "usernames")
     lake.write_raw(_t(spark, d, "raw_posts"), f"{work}/raw", "landed")
-    jobs.repair_lost_usernames(spark, f"{work}/raw", _t(spark, d, "source_posts"), f"{work}/repairs")
+    jobs.repair_lost_usernames(spark, f"{work}/raw", _t(spark, d, "source_posts"))
     return lake.read_raw_lake(spark, f"{work}/raw")
 
 
@@ -212,15 +213,12 @@ def backfill_cleaned_lake_query(spark: SparkSession, d: str) -> DataFrame:
 
 def export_serving_table_query(spark: SparkSession, d: str) -> DataFrame:
     root = session.work_dir(spark, "serving")
-    keyed.write_version(_serving(spark, d), root, 0)
-    return keyed.read_version(spark, root, 0)
+    keyed.replace_table(_serving(spark, d), root)
+    return keyed.read_latest(spark, root, SERVING_POST)
 
 
 def model_input_query(spark: SparkSession, d: str) -> DataFrame:
-    root = session.work_dir(spark, "serving")
-    keyed.write_version(_serving(spark, d), root, 0)
-    ranges = keyed.read_version(spark, root, 0).select("id", "cleaned_text").repartitionByRange("id")
-    return ranges.select("id", model_text("cleaned_text").alias("model_text"))
+    return export_serving_table_query(spark, d).repartitionByRange("id").select("id", model_text("cleaned_text").alias("model_text"))
 
 
 def preview_rows_query(spark: SparkSession, d: str) -> DataFrame:
@@ -242,15 +240,14 @@ def classify_sentiment_query(spark: SparkSession, d: str) -> DataFrame:
 
 def upsert_sentiment_query(spark: SparkSession, d: str) -> DataFrame:
     root = session.work_dir(spark, "sentiment")
-    keyed.write_version(merge.as_stored(_t(spark, d, "sentiment_current")), root, 0)
-    updated = merge.apply_updates(keyed.read_version(spark, root, 0), _t(spark, d, "sentiment_updates"))
-    keyed.write_version(updated, root, 1)
-    return keyed.read_version(spark, root, 1).select("id", "sentiment")
+    keyed.replace_table(merge.as_stored(_t(spark, d, "sentiment_current")), root)
+    keyed.merge_table(_t(spark, d, "sentiment_updates"), root, merge.apply_updates, STORED_SENTIMENT)
+    return keyed.read_latest(spark, root, SENTIMENT)
 
 
 def score_sentiment_upsert_query(spark: SparkSession, d: str) -> DataFrame:
     root = session.work_dir(spark, "sentiment")
-    keyed.write_version(_t(spark, d, "sentiment_current").select("id", "sentiment"), root, 0)
+    keyed.replace_table(merge.as_stored(_t(spark, d, "sentiment_current")), root)
     return jobs.score_sentiment_upsert(spark, _serving(spark, d), root)
 
 
@@ -451,7 +448,7 @@ def stream_label_upserts_query(spark: SparkSession, d: str) -> DataFrame:
     state.seed_label_table(_t(spark, d, "sentiment_current"), f"{w}/table")
     _await(state.start_label_upserts(spark, table_path(d, "sentiment_updates"), f"{w}/table",
                                      f"{w}/checkpoint"))
-    return keyed.read_latest(spark, f"{w}/table").select("id", "sentiment")
+    return keyed.read_latest(spark, f"{w}/table", SENTIMENT)
 
 
 def stream_labelled_posts_query(spark: SparkSession, d: str) -> DataFrame:

@@ -72,6 +72,9 @@ SENTIMENT = T.StructType([
     T.StructField("sentiment", T.StringType()),
 ])
 
+# As stored: with the update that set the label, null before any.
+STORED_SENTIMENT = T.StructType([*SENTIMENT.fields, T.StructField("update_seq", T.LongType())])
+
 SENTIMENT_UPDATE = T.StructType([
     T.StructField("update_seq", T.LongType()),
     T.StructField("id", T.LongType()),

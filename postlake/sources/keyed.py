@@ -1,55 +1,71 @@
-"""A keyed table kept as immutable Parquet versions.
-
-``<root>/version=<n>/`` holds the whole table after change ``n``.  A change
-reads version ``n - 1`` and writes version ``n``, so the table is never
-overwritten while it is read, and replaying change ``n`` rewrites the same
-version with the same rows: a replayed batch is a no-op.  Readers take the
-largest version.  A table written by a transactional store (a JDBC database
-with ``MERGE``) can stand in for this one; see :mod:`postlake.sources.jdbc`.
+"""A table with one row per id, kept in hash buckets that are replaced one by one.
+
+A merge reads and rewrites only the buckets that its ids fall in.  Changes go
+through the log in :mod:`postlake.sources.commits`, so merges that overlap follow one
+another and lose nothing.  A database with ``MERGE`` can stand in for such a
+table; see :mod:`postlake.sources.jdbc`.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from postlake.sources import commits
+
+#: Buckets of a new table; a large one takes so many that each holds about a gigabyte.
+BUCKETS = 16
+PARTS = ["buckets", "bucket"]
+
 
-from postlake.sources.files import matching
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.xxhash64("id"), F.lit(buckets))})
 
-_VERSION = re.compile(r"/version=(\d+)/")
 
+def _put(rows: DataFrame, root: str, buckets: int) -> list[str]:
+    return commits.put(_bucketed(rows, buckets).hint("rebalance", "bucket"), root, PARTS)
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version}"
 
+def exists(spark: SparkSession, root: str) -> bool:
+    return commits.snapshot(spark, root).number >= 0
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of the table, oldest first: those whose write left its success marker."""
-    found = matching(spark, f"{root.rstrip('/')}/version=*/_SUCCESS")
-    return sorted(int(m.group(1)) for f in found for m in [_VERSION.search(f)] if m)
 
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` after the last change."""
+    now = commits.snapshot(spark, root)
+    if now.number < 0:
+        raise FileNotFoundError(f"no keyed table below {root}")
+    return commits.read_folders(spark, root, now.live, schema).select(*schema.names)
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    vs = versions(spark, root)
-    return vs[-1] if vs else None
 
+def replace_table(rows: DataFrame, root: str, buckets: int = BUCKETS, writer: str | None = None, batch: int = 0) -> None:
+    """Put ``rows`` in place of all that the table holds, or create it."""
+    added = _put(rows, root, buckets)
+    commits.commit(rows.sparkSession, root, lambda now: (added, now.live), writer, batch)
 
-def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(version_path(root, version))
 
+def merge_table(changes: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], schema: StructType,
+                writer: str | None = None, batch: int = 0) -> None:
+    """Replace each bucket that ids of ``changes`` fall in by ``merge(its rows, changes)``; a missing table is created.
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    v = latest_version(spark, root)
-    if v is None:
-        raise FileNotFoundError(f"no committed version below {root}")
-    return read_version(spark, root, v, schema)
+    ``schema`` is that of the stored rows.
+    """
+    spark = changes.sparkSession
+    if commits.snapshot(spark, root).has(writer, batch):
+        return
+    changes = changes.persist()
 
+    def change(now: commits.Snapshot) -> tuple[list[str], list[str]]:
+        buckets = max((int(commits.value(f, "buckets")) for f in now.live), default=BUCKETS)
+        hit = {str(r.bucket) for r in _bucketed(changes.select("id"), buckets).select("bucket").distinct().collect()}
+        old = [f for f in now.live if commits.value(f, "bucket") in hit]
+        current = commits.read_folders(spark, root, old, schema).select(*schema.names)
+        return _put(merge(current, changes), root, buckets) if hit else [], old
 
-def write_version(table: DataFrame, root: str, version: int) -> str:
-    """Write (or rewrite, on replay) version ``version`` of the table."""
-    path = version_path(root, version)
-    table.write.mode("overwrite").parquet(path)
-    return path
+    try:
+        commits.commit(spark, root, change, writer, batch)
+    finally:
+        changes.unpersist()

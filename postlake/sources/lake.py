@@ -1,21 +1,25 @@
 """The raw lake (by UTC ingest hour) and the cleaned lake (by ingest day, then event hour).
 
-Raw layout:      ``<root>/year=YYYY/month=MM/day=DD/hour=HH/batch=<name>/*.parquet``
-Cleaned layout:  ``<root>/ingest_date=YYYY-MM-DD/year=Y/month=M/day=D/hour=H/*.parquet``
+Raw layout:      ``<root>/write=<name>/year=YYYY/month=MM/day=DD/hour=HH/*.parquet``
+Cleaned layout:  ``<root>/write=<name>/ingest_date=YYYY-MM-DD/year=Y/month=M/day=D/hour=H/*.parquet``
 
-Schemas are declared, never inferred per file, so a batch whose first record
-lacks a field cannot change the lake's columns.
+The log in :mod:`postlake.sources.commits` names the folders that count, so streams
+and scheduled jobs can write one lake together.  Schemas are declared, never
+inferred per file, so a batch whose first record lacks a field cannot change the
+lake's columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.schemas import CLEANED_POST, INGEST_PARTS, POST_RECORD, RAW_POST
+from postlake.sources import commits
 
 RECORD_COLUMNS = [f.name for f in POST_RECORD.fields]
 EVENT_PARTS = ["year", "month", "day", "hour"]
@@ -37,35 +41,32 @@ def with_ingest_hour(records: DataFrame, landed_at: str = "landed_at") -> DataFr
                           F.dayofmonth(landed_at).alias("day"), F.hour(landed_at).alias("hour"))
 
 
-def write_raw(rows: DataFrame, root: str, batch: str) -> None:
-    """Land raw rows under their ingest hour, in a folder of their own named ``batch``.
+def put_raw(rows: DataFrame, root: str) -> list[str]:
+    """Write raw rows by ingest hour and return their folders, which a commit makes part of the lake.
 
-    Writing a batch again replaces what it wrote before, so a replay adds nothing.
     Rows of one hour gather in few files, but a large hour is split over tasks.
     """
-    replace_batches(rows.select(*[f.name for f in RAW_POST.fields]).withColumn("batch", F.lit(batch)), root)
+    return commits.put(_padded_parts(rows.select(*RAW_POST.names)).hint("rebalance", *INGEST_PARTS), root, INGEST_PARTS)
 
 
-def replace_batches(rows: DataFrame, root: str) -> None:
-    """Write raw rows with their ``batch``, each hour and batch replacing what it held before."""
-    (
-        _padded_parts(rows)
-        .hint("rebalance", *INGEST_PARTS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*INGEST_PARTS, "batch")
-        .parquet(root)
-    )
+def write_raw(rows: DataFrame, root: str, writer: str, batch: int = 0) -> bool:
+    """Land raw rows under their ingest hour; false, and nothing written, if the writer's batch has landed before."""
+    spark = rows.sparkSession
+    if commits.snapshot(spark, root).has(writer, batch):
+        return False
+    added = put_raw(rows, root)
+    return commits.commit(spark, root, lambda now: (added, ()), writer, batch)
 
 
-def read_raw_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The whole raw lake with its ingest partition columns."""
-    return spark.read.schema(RAW_POST).parquet(root).select(*[f.name for f in RAW_POST.fields])
+def read_raw_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    """The rows in some folders of the raw lake, with the name ``write`` that each was written under."""
+    schema = StructType([*RAW_POST.fields, StructField("write", StringType())])
+    return commits.read_folders(spark, root, folders, schema).select(*schema.names)
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The raw lake with the name of the batch that each row landed in."""
-    return spark.read.schema(StructType([*RAW_POST.fields, StructField("batch", StringType())])).parquet(root)
+def read_raw_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The whole raw lake with its ingest partition columns."""
+    return read_raw_folders(spark, root, commits.snapshot(spark, root).live).drop("write")
 
 
 def ingest_day(raw: DataFrame, day: dt.date | str) -> DataFrame:
@@ -84,25 +85,30 @@ def scan_flat(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_cleaned_day(cleaned: DataFrame, root: str, day: dt.date | str) -> str:
-    """Replace one ingest day of the cleaned lake, leaving every other day untouched.
+def put_cleaned(cleaned: DataFrame, root: str) -> list[str]:
+    """Write cleaned rows by ingest day and event hour and return the folders of their days."""
+    written = commits.put(cleaned.hint("rebalance", "ingest_date", *EVENT_PARTS), root, ["ingest_date", *EVENT_PARTS])
+    return sorted({"/".join(f.split("/")[:2]) for f in written})
+
 
-    The day is its own outer directory, so replacing it cannot reach rows that
-    other ingest days refiled under the same event hour.
+def replace_cleaned_days(cleaned: DataFrame, root: str, days: Iterable[dt.date] | None = None) -> None:
+    """Put cleaned rows in place of all that the lake holds of ``days``, in one step; other days stay untouched.
+
+    By default every day is replaced, so that none is left of a lake cleaned anew.
     """
-    if isinstance(day, str):
-        day = dt.date.fromisoformat(day)
-    path = f"{root.rstrip('/')}/ingest_date={day.isoformat()}"
-    (
-        cleaned.drop("ingest_date")
-        .hint("rebalance", *EVENT_PARTS)
-        .write.mode("overwrite")
-        .partitionBy(*EVENT_PARTS)
-        .parquet(path)
-    )
-    return path
+    added = put_cleaned(cleaned, root)
+    names = None if days is None else {d.isoformat() for d in days}
+    commits.commit(cleaned.sparkSession, root, lambda now: (
+        added, [f for f in now.live if names is None or commits.value(f, "ingest_date") in names]))
+
+
+def append_cleaned(cleaned: DataFrame, root: str, writer: str, batch: int) -> None:
+    """Add cleaned rows to their days, unless the writer's batch has been added before."""
+    if not commits.snapshot(cleaned.sparkSession, root).has(writer, batch):
+        added = put_cleaned(cleaned, root)
+        commits.commit(cleaned.sparkSession, root, lambda now: (added, ()), writer, batch)
 
 
 def read_cleaned_lake(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned lake with ingest_date and event parts from its directories."""
-    return spark.read.schema(CLEANED_POST).parquet(root).select(*[f.name for f in CLEANED_POST.fields])
+    return commits.read_folders(spark, root, commits.snapshot(spark, root).live, CLEANED_POST).select(*CLEANED_POST.names)

@@ -1,10 +1,10 @@
 """Landing of the topic in the raw lake, with counts per batch.
 
 Every micro-batch is decoded, its usable records land under the batch's UTC
-ingest hour and the rest are quarantined with their reason.  Each batch writes
-folders of its own and Spark keeps its time in the checkpoint, so a batch
-replayed after a failure replaces what it wrote: no message lands twice and none
-is skipped.  A bad message is just a quarantined row: it never stops the stream.
+ingest hour and the rest are quarantined with their reason.  The lake's log keeps
+the batches that have landed and Spark keeps their times in the checkpoint, so a
+batch replayed after a failure adds only what is missing: no message lands twice
+and none is skipped.  A bad message is just a quarantined row: it never stops the stream.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,7 @@ from postlake.sources import lake
 
 FLUSH_INTERVAL = {"processingTime": "10 seconds"}
 LATE_AFTER = "7 days"
+COUNTS = "batch_id long, landed long, rejected long, late long"
 
 
 def land_messages(messages: DataFrame, lake_root: str, quarantine_root: str, checkpoint: str,
@@ -38,17 +39,21 @@ def land_messages(messages: DataFrame, lake_root: str, quarantine_root: str, che
     decoded = with_status(messages).withColumn("landed_at", landed_at)
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
+    late = F.col("kafka_ts") > parse_event_time("date") + F.expr(f"INTERVAL {LATE_AFTER}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         name, ok = f"{stream}-{batch_id}", F.col("status") == STATUS_OK
-        batch = batch.persist()
+        counts = [F.count_if(ok).alias("landed"), F.count_if(~ok).alias("rejected"), F.count_if(ok & late).alias("late")]
+        batch, seen = batch.persist(), Observation()
         try:
-            lake.write_raw(lake.with_ingest_hour(batch.where(ok)), lake_root, name)
+            # The counts are taken while the rows are written.
+            landed = lake.write_raw(lake.with_ingest_hour(batch.observe(seen, *counts).where(ok)), lake_root, stream, batch_id)
             quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch={name}")
             if counts_root:
-                late = ok & (F.col("kafka_ts") > parse_event_time("date") + F.expr(f"INTERVAL {LATE_AFTER}"))
-                batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count_if(ok).alias("landed"),
-                          F.count_if(~ok).alias("rejected"), F.count_if(late).alias("late"),
-                          ).where("landed + rejected > 0").write.mode("overwrite").parquet(f"{counts_root}/batch={name}")
+                row = seen.get if landed else batch.agg(*counts).first().asDict()
+                if row["landed"] + row["rejected"]:
+                    made = batch.sparkSession.createDataFrame([(batch_id, row["landed"], row["rejected"], row["late"])], COUNTS)
+                    made.coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/batch={name}")
         finally:
             batch.unpersist()
 

@@ -17,8 +17,8 @@ from postlake.functions.times import parse_event_time
 from postlake.operators.merge import apply_updates, as_stored
 from postlake.operators.messages import with_status
 from postlake.operators.posts import CLEANED_COLUMNS, clean_rows
-from postlake.schemas import RAW_POST, SENTIMENT_UPDATE
-from postlake.sources import keyed, topic
+from postlake.schemas import RAW_POST, SENTIMENT_UPDATE, STORED_SENTIMENT
+from postlake.sources import keyed, lake, topic
 
 # Posts arrive up to about a week after they were written.
 # Spark drops rows at the watermark itself, so it lies beyond the eight days that must be kept.
@@ -153,24 +153,19 @@ def start_label_upserts(spark: SparkSession, updates_path: str, table_root: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Merge each micro-batch of score updates into the keyed sentiment table.
 
-    A batch merges into the newest version, whoever wrote it.  The table keeps
-    each id's winning ``update_seq``, so neither an older update nor a replayed
-    batch changes anything.
+    The table keeps each id's winning ``update_seq``, so an older update changes
+    nothing.  A replayed batch is in the table's log already and is skipped.
     """
     updates = topic.stream_files(spark, updates_path, SENTIMENT_UPDATE, max_files_per_trigger)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = keyed.latest_version(spark, table_root)
-        keyed.write_version(apply_updates(keyed.read_version(spark, table_root, newest), batch), table_root, newest + 1)
-
     return (
-        updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
+        updates.writeStream.foreachBatch(lambda batch, batch_id: keyed.merge_table(
+            batch, table_root, apply_updates, STORED_SENTIMENT, f"updates {checkpoint}", batch_id))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
 def seed_label_table(current: DataFrame, table_root: str) -> None:
-    keyed.write_version(as_stored(current), table_root, 0)
+    keyed.replace_table(as_stored(current), table_root)
 
 
 # ------------------------------------------------------------------ cleaning as files land
@@ -178,11 +173,13 @@ def seed_label_table(current: DataFrame, table_root: str) -> None:
 def start_clean_raw_lake(spark: SparkSession, raw_path: str, stop_words: list[str], cleaned_root: str,
                          checkpoint: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None):
-    """Clean raw files as they land and append them to the cleaned lake (exactly once)."""
+    """Clean raw files as they land and add them to the cleaned lake, each batch once.
+
+    Scheduled cleaning may replace days of the same lake at any time.
+    """
     raw = topic.stream_files(spark, raw_path, RAW_POST, max_files_per_trigger)
     cleaned = clean_rows(raw, stop_words).select(*CLEANED_COLUMNS)
     return (
-        cleaned.writeStream.format("parquet").option("path", cleaned_root)
-        .partitionBy("ingest_date", "year", "month", "day", "hour")
+        cleaned.writeStream.foreachBatch(lambda batch, batch_id: lake.append_cleaned(batch, cleaned_root, f"cleaning {checkpoint}", batch_id))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )

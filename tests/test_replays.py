@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlake.operators.graph import connected_components
 from postlake.operators.messages import with_status
 from postlake.plans import jobs
+from postlake.schemas import SENTIMENT
 from postlake.sources import keyed, lake
 from postlake.sources.topic import stream_messages
 from postlake.streaming import landing, state
@@ -88,7 +89,7 @@ def test_scoring_and_updates_share_one_table(spark, scratch):
     update([(5, 1, "positive")])
     jobs.score_sentiment_upsert(spark, spark.createDataFrame([(2, "buruk")], "id long, cleaned_text string"), f"{scratch}/t")
     update([(4, 1, "negative"), (6, 3, "positive")])
-    got = {r.id: r.sentiment for r in keyed.read_latest(spark, f"{scratch}/t").collect()}
+    got = {r.id: r.sentiment for r in keyed.read_latest(spark, f"{scratch}/t", SENTIMENT).collect()}
     assert got == {1: "positive", 2: "negative", 3: "positive"}
 
 

@@ -10,6 +10,7 @@ from postlake.functions.text import stop_word_list
 from postlake.operators.merge import apply_updates
 from postlake.operators.messages import with_status
 from postlake.operators.posts import clean_rows
+from postlake.schemas import SENTIMENT
 from postlake.sources import keyed, lake
 from postlake.streaming import state
 from postlake.sources.topic import stream_messages
@@ -60,7 +61,7 @@ def test_label_upserts_stream_equals_batch(spark, sf0001, scratch):
     q = state.start_label_upserts(spark, f"{scratch}/updates", f"{scratch}/table", f"{scratch}/ck",
                                   max_files_per_trigger=1)
     q.awaitTermination()
-    got = keyed.read_latest(spark, f"{scratch}/table").select("id", "sentiment")
+    got = keyed.read_latest(spark, f"{scratch}/table", SENTIMENT)
     want = apply_updates(cur, ups).select("id", "sentiment")
     assert _rows(got) == _rows(want)
 
