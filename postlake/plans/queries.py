@@ -35,15 +35,17 @@ from postlake.operators.search import (
     trailing_week,
 )
 from postlake.operators.sentiment import classify, lexicon_model_factory, lexicon_sentiment as lexicon_op
-from postlake.plans import jobs
+from postlake.plans import jobs, upkeep
 from postlake.schemas import SENTIMENT, SERVING_POST, STORED_SENTIMENT
-from postlake.sources import keyed, lake, topic
+from postlake.sources import commits, keyed, lake, topic
 from postlake.streaming.landing import land_messages, read_ingest_counts
 from postlake.tables import read_table, table_path
 
 DEFAULT_AS_OF = dt.date(2024, 3, 25)
 DEFAULT_DAY = dt.date(2024, 3, 20)
 DEFAULT_DRAIN_TIME = dt.datetime(2024, 4, 2, 0, 30, tzinfo=dt.timezone.utc)
+DEFAULT_LAST_EXPORT = dt.date(2024, 3, 30)
+DEFAULT_RECOVERY_TIME = dt.datetime(2024, 4, 1, 0, 30, tzinfo=dt.timezone.utc)
 DEFAULT_RUN_TIME = dt.datetime(2024, 3, 25, 0, 30, tzinfo=dt.timezone.utc)
 
 
@@ -199,6 +201,46 @@ def repair_lost_usernames_query(spark: SparkSession, d: str) -> DataFrame:
     return lake.read_raw_lake(spark, f"{work}/raw")
 
 
+def compact_raw_lake_query(spark: SparkSession, d: str, target: int = 128 << 20) -> DataFrame:
+    """The raw lake after its many small files were merged."""
+    root = f"{session.work_dir(spark, 'compact')}/raw"
+    # Rows land as a stream leaves them, in many files for each hour.
+    landed = _t(spark, d, "raw_posts").repartition(8)
+    commits.commit(spark, root, lambda now: (lake.put_merged(landed, root, ""), ()))
+    upkeep.compact_raw_lake(spark, root, target)
+    return lake.read_raw_lake(spark, root)
+
+
+def purge_deleted_posts_query(spark: SparkSession, d: str) -> DataFrame:
+    """Posts that the source deleted, with how many rows were removed."""
+    w = session.work_dir(spark, "purge")
+    lake.write_raw(_t(spark, d, "raw_posts"), f"{w}/raw", "landed")
+    jobs.backfill_cleaned_lake(lake.read_raw_lake(spark, f"{w}/raw"), f"{w}/cleaned", _stop_words(spark, d))
+    jobs.export_serving_table(spark, f"{w}/cleaned", f"{w}/serving")
+    keyed.replace_table(merge.as_stored(_t(spark, d, "sentiment_current")), f"{w}/sentiment")
+    return upkeep.purge_deleted_posts(spark, _t(spark, d, "source_posts"), f"{w}/raw", f"{w}/cleaned", f"{w}/serving", f"{w}/sentiment")
+
+
+def refresh_serving_table_query(spark: SparkSession, d: str, last: dt.date = DEFAULT_LAST_EXPORT) -> DataFrame:
+    """Serving rows that differ after later ingest days were cleaned and deleted posts were removed."""
+    w = session.work_dir(spark, "refresh")
+    cleaned = clean_rows(_t(spark, d, "raw_posts"), _stop_words(spark, d))
+    lake.replace_cleaned_days(cleaned.where(F.col("ingest_date") <= F.lit(last)), f"{w}/cleaned")
+    jobs.export_serving_table(spark, f"{w}/cleaned", f"{w}/serving")
+    lake.append_cleaned(cleaned.where(F.col("ingest_date") > F.lit(last)), f"{w}/cleaned", "later days", 0)
+    deleted = cleaned.select("id").where("id is not null").join(_t(spark, d, "source_posts"), "id", "left_anti")
+    lake.remove_cleaned(spark, f"{w}/cleaned", deleted)
+    return upkeep.refresh_serving_table(spark, f"{w}/cleaned", f"{w}/serving")
+
+
+def recover_missed_posts_query(spark: SparkSession, d: str, run_time: dt.datetime = DEFAULT_RECOVERY_TIME) -> DataFrame:
+    """Posts that a keyword finds but no run landed under it, as they land now."""
+    root = f"{session.work_dir(spark, 'missed')}/raw"
+    lake.write_raw(_t(spark, d, "raw_posts"), root, "landed")
+    added = upkeep.recover_missed_posts(_t(spark, d, "source_posts"), _keywords(spark, d), root, run_time)
+    return lake.read_raw_folders(spark, root, added).drop("write")
+
+
 def clean_ingest_day_query(spark: SparkSession, d: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     root = session.work_dir(spark, "cleaned")
     jobs.clean_ingest_day(_t(spark, d, "raw_posts"), root, day, _stop_words(spark, d))

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.sources.files import matching
 
@@ -90,10 +90,11 @@ def create(spark: SparkSession, name: str, text: str) -> bool:
     return True
 
 
-def snapshot(spark: SparkSession, root: str) -> Snapshot:
-    """The table after its last change."""
+def snapshot(spark: SparkSession, root: str, number: int | None = None) -> Snapshot:
+    """The table after its last change, or after change ``number``."""
     log = f"{root.rstrip('/')}/_log"
     numbers = sorted(int(f.rpartition("/")[2].removesuffix(".json")) for f in matching(spark, f"{log}/*.json"))
+    numbers = [n for n in numbers if number is None or n <= number]
     now = Snapshot()
     for n in [n for n in numbers if n >= numbers[-1] // FULL_EVERY * FULL_EVERY]:
         now = now.after(json.loads(read_text(spark, f"{log}/{n}.json")))
@@ -120,9 +121,9 @@ def commit(spark: SparkSession, root: str, change: Change, writer: str | None =
             return True
 
 
-def put(rows: DataFrame, root: str, parts: list[str]) -> list[str]:
-    """Write rows below ``root`` by ``parts`` and return their folders, which are not live yet."""
-    name = f"write={uuid.uuid4().hex}"
+def put(rows: DataFrame, root: str, parts: list[str], mark: str = "") -> list[str]:
+    """Write rows below ``root`` by ``parts`` and return their folders, which are not live yet and whose names hold ``mark``."""
+    name = f"write={mark}{uuid.uuid4().hex}"
     rows.write.partitionBy(*parts).parquet(f"{root.rstrip('/')}/{name}")
     found = matching(rows.sparkSession, f"{root.rstrip('/')}/{name}" + "/*=*" * len(parts))
     return [name + f.rpartition(name)[2] for f in found]
@@ -139,3 +140,21 @@ def read_folders(spark: SparkSession, root: str, folders: Iterable[str], schema:
 def value(folder: str, part: str) -> str:
     """What a folder's name says of ``part``."""
     return dict(p.split("=", 1) for p in folder.split("/"))[part]
+
+
+def without_ids(spark: SparkSession, root: str, ids: DataFrame, schema: StructType, parts: list[str],
+                put_rows: Callable[[DataFrame], list[str]]) -> None:
+    """Remove the rows whose ``id`` is in ``ids``, rewriting only the folders that hold such rows.
+
+    ``parts`` are the columns that tell the folders of one write apart.
+    """
+    whole = StructType([*(f for f in schema if f.name != "write"), StructField("write", StringType())])
+
+    def change(now: Snapshot) -> tuple[list[str], list[str]]:
+        rows = read_folders(spark, root, now.live, whole).join(ids.select("id").distinct(), "id", "left_semi")
+        hit = {tuple(map(str, r)) for r in rows.select("write", *parts).distinct().collect()}
+        old = [f for f in now.live if (value(f, "write"), *(value(f, p).lstrip("0") or "0" for p in parts)) in hit]
+        kept = read_folders(spark, root, old, whole).join(ids.select("id").distinct(), "id", "left_anti")
+        return put_rows(kept) if old else [], old
+
+    commit(spark, root, change)

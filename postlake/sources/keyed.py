@@ -69,3 +69,10 @@ def merge_table(changes: DataFrame, root: str, merge: Callable[[DataFrame, DataF
         commits.commit(spark, root, change, writer, batch)
     finally:
         changes.unpersist()
+
+
+def remove_rows(spark: SparkSession, root: str, ids: DataFrame, schema: StructType) -> None:
+    """Remove the rows of ``ids``; buckets without one stay as they are."""
+    gone = ids.select("id").distinct()
+    held = read_latest(spark, root, schema).join(gone, "id", "left_semi").select("id")
+    merge_table(held, root, lambda rows, found: rows.join(found, "id", "left_anti"), schema)

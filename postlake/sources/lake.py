@@ -41,6 +41,16 @@ def with_ingest_hour(records: DataFrame, landed_at: str = "landed_at") -> DataFr
                           F.dayofmonth(landed_at).alias("day"), F.hour(landed_at).alias("hour"))
 
 
+def remove_raw(spark: SparkSession, root: str, ids: DataFrame) -> None:
+    """Remove the posts in ``ids`` from the raw lake."""
+    commits.without_ids(spark, root, ids, RAW_POST, INGEST_PARTS, lambda rows: put_raw(rows, root))
+
+
+def remove_cleaned(spark: SparkSession, root: str, ids: DataFrame) -> None:
+    """Remove the posts in ``ids`` from the cleaned lake."""
+    commits.without_ids(spark, root, ids, CLEANED_POST, ["ingest_date"], lambda rows: put_cleaned(rows.select(*CLEANED_POST.names), root))
+
+
 def put_raw(rows: DataFrame, root: str) -> list[str]:
     """Write raw rows by ingest hour and return their folders, which a commit makes part of the lake.
 
@@ -49,6 +59,11 @@ def put_raw(rows: DataFrame, root: str) -> list[str]:
     return commits.put(_padded_parts(rows.select(*RAW_POST.names)).hint("rebalance", *INGEST_PARTS), root, INGEST_PARTS)
 
 
+def put_merged(rows: DataFrame, root: str, mark: str) -> list[str]:
+    """Write raw rows as they are dealt to tasks: one file for each hour in a task."""
+    return commits.put(_padded_parts(rows.select(*RAW_POST.names)), root, INGEST_PARTS, mark)
+
+
 def write_raw(rows: DataFrame, root: str, writer: str, batch: int = 0) -> bool:
     """Land raw rows under their ingest hour; false, and nothing written, if the writer's batch has landed before."""
     spark = rows.sparkSession
