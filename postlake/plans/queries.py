@@ -205,7 +205,7 @@ def compact_raw_lake_query(spark: SparkSession, d: str, target: int = 128 << 20)
     """The raw lake after its many small files were merged."""
     root = f"{session.work_dir(spark, 'compact')}/raw"
     # Rows land as a stream leaves them, in many files for each hour.
-    landed = _t(spark, d, "raw_posts").repartition(8)
+    landed = _t(spark, d, "raw_posts").repartition(3)
     commits.commit(spark, root, lambda now: (lake.put_merged(landed, root, ""), ()))
     upkeep.compact_raw_lake(spark, root, target)
     return lake.read_raw_lake(spark, root)

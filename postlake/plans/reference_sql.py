@@ -356,6 +356,40 @@ SELECT r.id, coalesce(r.username, s.username, p.username) AS username, r.text, r
 FROM raw_posts r LEFT JOIN seen s ON s.id = r.id AND s.n = 1 LEFT JOIN posted p ON p.id = r.id"""
 
 
+# ------------------------------------------------------------------ upkeep
+
+COMPACT_RAW_LAKE_SQL = "SELECT * FROM raw_posts"
+
+PURGE_DELETED_POSTS_SQL = """WITH r AS (SELECT id, count(*) AS n FROM raw_posts WHERE id IS NOT NULL GROUP BY id),
+s AS (SELECT id, count(*) AS n FROM sentiment_current GROUP BY id)
+SELECT id, coalesce(r.n, 0) AS raw_rows, coalesce(s.n, 0) AS sentiment_rows
+FROM r FULL JOIN s USING (id) WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM source_posts)"""
+
+RECOVER_MISSED_POSTS_SQL = f"""WITH {SEARCH_CTE}
+SELECT id, u.username AS username, rawContent AS text,
+  strftime(date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+  || CASE WHEN microsecond(date AT TIME ZONE 'UTC') % 1000000 <> 0
+          THEN '.' || lpad(CAST(microsecond(date AT TIME ZONE 'UTC') % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+  || '+00:00' AS date,
+  keyword, 2024 AS year, 4 AS month, 1 AS day, 0 AS hour
+FROM found f WHERE date < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM raw_posts r WHERE r.id = f.id AND r.keyword = f.keyword)"""
+
+
+def serving_of(table: str) -> str:
+    """The serving rows made from another table of raw rows."""
+    return f"(WITH {SERVING_CTE.replace('FROM raw_posts', f'FROM {table}')} SELECT * FROM serving)"
+
+
+REFRESH_SERVING_TABLE_SQL = f"""WITH earlier AS (SELECT * FROM raw_posts WHERE make_date(year, month, day) <= DATE '2024-03-30'),
+kept AS (SELECT * FROM raw_posts WHERE id IS NULL OR id IN (SELECT id FROM source_posts)),
+o AS {serving_of("earlier")}, n AS {serving_of("kept")}
+SELECT coalesce(n.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  n.username, n.cleaned_text, n.date, n.keyword, n.year, n.month, n.day
+FROM n FULL JOIN o ON n.id = o.id
+WHERE n.id IS NULL OR o.id IS NULL OR (n.username, n.cleaned_text, n.date, n.keyword) IS DISTINCT FROM (o.username, o.cleaned_text, o.date, o.keyword)"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -406,4 +440,8 @@ def all_sql() -> dict[str, str]:
         "keyword_overlap": KEYWORD_OVERLAP_SQL,
         "author_activity": AUTHOR_ACTIVITY_SQL,
         "repair_lost_usernames": REPAIR_LOST_USERNAMES_SQL,
+        "compact_raw_lake": COMPACT_RAW_LAKE_SQL,
+        "purge_deleted_posts": PURGE_DELETED_POSTS_SQL,
+        "recover_missed_posts": RECOVER_MISSED_POSTS_SQL,
+        "refresh_serving_table": REFRESH_SERVING_TABLE_SQL,
     }

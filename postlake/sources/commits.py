@@ -122,9 +122,13 @@ def commit(spark: SparkSession, root: str, change: Change, writer: str | None =
 
 
 def put(rows: DataFrame, root: str, parts: list[str], mark: str = "") -> list[str]:
-    """Write rows below ``root`` by ``parts`` and return their folders, which are not live yet and whose names hold ``mark``."""
+    """Write rows below ``root`` by ``parts`` and return their folders, which are not live yet and whose names hold ``mark``.
+
+    As nobody reads them before they are live, tasks put their files in place
+    themselves, which spares the driver a rename for each.
+    """
     name = f"write={mark}{uuid.uuid4().hex}"
-    rows.write.partitionBy(*parts).parquet(f"{root.rstrip('/')}/{name}")
+    rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(*parts).parquet(f"{root.rstrip('/')}/{name}")
     found = matching(rows.sparkSession, f"{root.rstrip('/')}/{name}" + "/*=*" * len(parts))
     return [name + f.rpartition(name)[2] for f in found]
 
@@ -142,6 +146,12 @@ def value(folder: str, part: str) -> str:
     return dict(p.split("=", 1) for p in folder.split("/"))[part]
 
 
+def place(folder: str, parts: list[str]) -> tuple[str, ...]:
+    """The write of a folder and its ``parts``, as the columns of its rows have them in text form; a null is ``None``."""
+    plain = lambda v: "None" if v == "__HIVE_DEFAULT_PARTITION__" else str(int(v)) if v.isdecimal() else v
+    return (value(folder, "write"), *(plain(value(folder, p)) for p in parts))
+
+
 def without_ids(spark: SparkSession, root: str, ids: DataFrame, schema: StructType, parts: list[str],
                 put_rows: Callable[[DataFrame], list[str]]) -> None:
     """Remove the rows whose ``id`` is in ``ids``, rewriting only the folders that hold such rows.
@@ -153,7 +163,7 @@ def without_ids(spark: SparkSession, root: str, ids: DataFrame, schema: StructTy
     def change(now: Snapshot) -> tuple[list[str], list[str]]:
         rows = read_folders(spark, root, now.live, whole).join(ids.select("id").distinct(), "id", "left_semi")
         hit = {tuple(map(str, r)) for r in rows.select("write", *parts).distinct().collect()}
-        old = [f for f in now.live if (value(f, "write"), *(value(f, p).lstrip("0") or "0" for p in parts)) in hit]
+        old = [f for f in now.live if place(f, parts) in hit]
         kept = read_folders(spark, root, old, whole).join(ids.select("id").distinct(), "id", "left_anti")
         return put_rows(kept) if old else [], old
 

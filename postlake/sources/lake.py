@@ -48,7 +48,7 @@ def remove_raw(spark: SparkSession, root: str, ids: DataFrame) -> None:
 
 def remove_cleaned(spark: SparkSession, root: str, ids: DataFrame) -> None:
     """Remove the posts in ``ids`` from the cleaned lake."""
-    commits.without_ids(spark, root, ids, CLEANED_POST, ["ingest_date"], lambda rows: put_cleaned(rows.select(*CLEANED_POST.names), root))
+    commits.without_ids(spark, root, ids, CLEANED_POST, ["ingest_date", *EVENT_PARTS], lambda rows: put_cleaned(rows.select(*CLEANED_POST.names), root))
 
 
 def put_raw(rows: DataFrame, root: str) -> list[str]:
@@ -61,7 +61,7 @@ def put_raw(rows: DataFrame, root: str) -> list[str]:
 
 def put_merged(rows: DataFrame, root: str, mark: str) -> list[str]:
     """Write raw rows as they are dealt to tasks: one file for each hour in a task."""
-    return commits.put(_padded_parts(rows.select(*RAW_POST.names)), root, INGEST_PARTS, mark)
+    return commits.put(_padded_parts(rows.select(*RAW_POST.names)), root, INGEST_PARTS, mark=mark)
 
 
 def write_raw(rows: DataFrame, root: str, writer: str, batch: int = 0) -> bool:
@@ -101,9 +101,14 @@ def scan_flat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def put_cleaned(cleaned: DataFrame, root: str) -> list[str]:
-    """Write cleaned rows by ingest day and event hour and return the folders of their days."""
-    written = commits.put(cleaned.hint("rebalance", "ingest_date", *EVENT_PARTS), root, ["ingest_date", *EVENT_PARTS])
-    return sorted({"/".join(f.split("/")[:2]) for f in written})
+    """Write cleaned rows by ingest day and event hour and return their folders, which a commit makes part of the lake.
+
+    There are thousands of such hours, each with a small part of the rows, so they are
+    spread over a fixed number of tasks and not gathered by size.
+    """
+    parts = ["ingest_date", *EVENT_PARTS]
+    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return commits.put(cleaned.repartition(tasks, *parts), root, parts)
 
 
 def replace_cleaned_days(cleaned: DataFrame, root: str, days: Iterable[dt.date] | None = None) -> None:

@@ -69,7 +69,7 @@ def tables(spark, scratch, made):
 
 
 def test_purge_removes_deleted_posts_everywhere_also_after_a_failed_run(spark, scratch, monkeypatch):
-    made = [raw_row(1), raw_row(1), raw_row(2, 11), raw_row(3), raw_row(3, 12), raw_row(None)]
+    made = [raw_row(1), raw_row(1), raw_row(2, 11), raw_row(3), raw_row(3, 12, date="nope"), raw_row(None)]
     names = tables(spark, scratch, made)
     keyed.replace_table(as_stored(spark.createDataFrame([(1, "positive"), (3, None), (8, "negative")], SENTIMENT)), names[3])
     real = lake.remove_raw
