@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +45,6 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-@lru_cache(maxsize=2)
 def tokenizer(definition: str):
     """A tokenizer that never joins a turn's text to the markers around it."""
     from tokenizers import Tokenizer

@@ -74,10 +74,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, id_col: st
     rarest = spare.select("phrase", "spare", F.expr(f"slice(filter(all, x -> x.n > 0), 1, int({anchors} + spare))").alias("rarest")).select(
         "phrase", F.expr("greatest(1, size(rarest) - spare)").alias("needed"), F.posexplode("rarest").alias("rank", "r")).select(
         "phrase", "needed", F.expr("shiftleft(1, rank)").alias("bit"), "r.term_id", "r.place").checkpoint()
-    begin = F.col("at") - F.col("place")
-    lists = postings.join(known(rarest), "term_id").select("doc", "phrase", "needed", "bit", (
-        F.explode(F.sequence(begin - slack, begin)) if slack else begin).alias("begin"))
-    met = lists.where(F.col("begin") >= -slack).groupBy("doc", "phrase", "begin").agg(
+    # Each posting travels once, to its document; the shifts are compared there.
+    lists = postings.join(known(rarest), "term_id").select(
+        "doc", "phrase", "needed", "bit", (F.col("at") - F.col("place")).alias("begin")).where(f"begin >= -{slack}").repartition("doc")
+    shifted = lists.withColumn("begin", F.explode(F.sequence(F.col("begin") - slack, "begin"))).where(f"begin >= -{slack}") if slack else lists
+    met = shifted.groupBy("doc", "phrase", "begin").agg(
         F.max("needed").alias("needed"), F.bit_or("bit").alias("bits")).where("bit_count(bits) >= needed")
     spots = met.join(known(sought), "phrase").groupBy("doc").agg(
         F.collect_list(F.struct("begin", "terms", "items")).alias("_spots"))

@@ -13,13 +13,52 @@ from pyspark.sql import functions as F
 from postlake.llm.words import as_bytes
 from postlake.session import checkpoint_root
 
-HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.I | re.S)
-DECLARED = re.compile(rb"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]{2,3})", re.I)
+ENTITY = re.compile(rb"&#?\w+;")
+CODE = re.compile(rb"<(script|style)\b", re.I)
+CODE_END = {name: re.compile(rb"</" + name + rb"\s*>", re.I) for name in (b"script", b"style")}
+HTML = re.compile(rb"<html\b[^>]*", re.I)
+LANG = re.compile(rb"\blang\s*+=\s*+[\"']?\s*+([a-z]{2,3})", re.I)
 KINDS = 1 << 15
 #: Letters tell the same story many times over; so many count as one independent piece of evidence.
 LETTERS_PER_CLUE = 12
 
 
+def visible(page: bytes) -> bytes:
+    """The text of a page without tags, comments, scripts, styles and entities, in one pass from left to right.
+
+    What is opened but never closed is not sought again, so broken pages take no longer than others.
+    """
+    kept, at, never = [], 0, set()
+
+    def end(mark: bytes, begin: int) -> int:
+        """Where the next ``mark`` ends, or 0 if there is none."""
+        if mark in never:
+            return 0
+        if mark in CODE_END:
+            m = CODE_END[mark].search(page, begin)
+            stop = m.end() if m else 0
+        else:
+            stop = page.find(mark, begin) + len(mark) if page.find(mark, begin) >= 0 else 0
+        if not stop:
+            never.add(mark)
+        return stop
+
+    while (k := page.find(b"<", at)) >= 0:
+        code = CODE.match(page, k)
+        stop = (code and end(code[1].lower(), k)) or (page.startswith(b"<!--", k) and end(b"-->", k + 4)) or end(b">", k)
+        if not stop:
+            break
+        kept += [page[at:k], b" "]
+        at = stop
+    return ENTITY.sub(b" ", b"".join([*kept, page[at:]]))
+
+
+def declared_language(page: bytes) -> str | None:
+    """The language that the page's html tag names."""
+    found = (LANG.search(tag[0]) for tag in HTML.finditer(page))
+    return next((m[1].lower().decode() for m in found if m), None)
+
+
 def trigrams(text: bytes) -> np.ndarray:
     """Hash slots of the byte trigrams of a text, without digits, marks and letter case."""
     letters = np.frombuffer(b" " + b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower())) + b" ", np.uint8).astype(np.uint32)
@@ -86,9 +125,8 @@ def page_languages(pages: DataFrame, docs: DataFrame, id_col: str = "page_id", u
         for b in batches:
             declared, rows = [], []
             for page in as_bytes(b["html"]):
-                m = DECLARED.search(page)
-                declared.append(m[1].lower().decode() if m else None)
-                found = trigrams(HIDDEN.sub(b" ", page))
+                declared.append(declared_language(page))
+                found = trigrams(visible(page))
                 fit_of = chances[:, found].sum(1) / LETTERS_PER_CLUE if len(found) else np.zeros(len(names))
                 likely = np.exp(fit_of - fit_of.max()) if names else fit_of
                 rows.append(np.maximum(likely / likely.sum(), 1e-9) if names else likely)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlake.llm.tally import in_units, with_totals
 from postlake.llm.words import as_bytes, window_hashes, word_hashes
@@ -79,8 +80,8 @@ def remove_repeats(docs: DataFrame, width: int = 35, text: str = "text") -> Data
                                 pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
         })
 
-    row = units.schema["row"].dataType.simpleString()
-    out = with_totals(units, bits, tally, use,
-                      f"row {row}, text string, n_words long, n_removed long, removed array<struct<begin:long,end:long>>")
+    # The row keeps its exact type, down to fields that are never null.
+    added = StructType.fromDDL("text string, n_words long, n_removed long, removed array<struct<begin:long,end:long>>")
+    out = with_totals(units, bits, tally, use, StructType([units.schema["row"], *added]))
     new = ("n_words", "n_removed", "removed")
     return out.select(*[(F.col("text") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in new], *new)

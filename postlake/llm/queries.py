@@ -75,8 +75,9 @@ def score_toxic_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_by_source_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix by source weight takes."""
-    return mixture.mix_sources(read_table(spark, data_dir, "documents")).drop("source")
+    """How many words of every document a mix by source weight takes, and for how many output shards."""
+    mixed = mixture.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.withColumn("n_shards", F.size("shards")).drop("source", "shards")
 
 
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     """``docs`` with one row of each group of near copies: the one with the smallest id."""
     groups = near_copies(docs, id_col, text, shingle, max_bits)
     alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    kept = groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col(id_col).alias("id"), "digest")).alias("k")).select("k.*")
-    same = docs[id_col].eqNullSafe(kept["id"]) & (F.xxhash64(docs[text]) == kept["digest"])
+    kept = groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col(id_col).alias("_id"), F.col("digest").alias("_digest"))).alias("k")).select("k.*")
+    same = docs[id_col].eqNullSafe(kept["_id"]) & (F.xxhash64(docs[text]) == kept["_digest"])
     # Rows that repeat in full all match; they are side by side after the join.
-    return docs.join(kept, same).dropDuplicates(["id", "digest"]).select(*[docs[c] for c in docs.columns])
+    return docs.join(kept, same).dropDuplicates(["_id", "_digest"]).select(*[docs[c] for c in docs.columns])

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Distinct item hashes of a unit in rising order, and the count of each.
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -82,7 +83,7 @@ def totals(units: DataFrame, bits: int, tally: Tally) -> DataFrame:
 
 
 def with_totals(units: DataFrame, bits: int, tally: Tally,
-                use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+                use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str | StructType) -> DataFrame:
     """Call ``use(rows of a unit, totals of its items in hash order)`` for every unit."""
 
     def answer(table: pa.Table, replies: pa.Table) -> pa.Table:

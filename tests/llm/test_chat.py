@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+from postlake.llm import chat
 from postlake.llm.chat import CONTROLS, escape, format_chats, read_back, unescape
 from postlake.llm.queries import chat_digest
 
@@ -38,3 +42,10 @@ def test_round_trip_and_mask(spark, definition):
         assert got[k].loss_text == "".join(t or "" for _, r, t in turns if r == "assistant")
     assert got[None].loss_text == "lost id"
     assert chat_digest(format_chats(df.limit(0), definition)).count() == 0
+
+
+def test_functions_run_where_the_package_is_missing(tmp_path):
+    (tmp_path / "f").write_bytes(cloudpickle.dumps(chat.tokenizer))
+    out = subprocess.run([sys.executable, "-c", "import pickle; print(callable(pickle.load(open('f', 'rb'))))"], cwd=tmp_path,
+                         env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"}, capture_output=True, text=True)
+    assert out.stdout == "True\n", out.stderr

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
 from made import ODD
 from pyspark.sql import functions as F
 
 from postlake.llm.labelled import held_out
-from postlake.llm.language import page_languages
+from postlake.llm.language import declared_language, page_languages, visible
 from postlake.llm.line_quality import LineModel, score_quality
 from postlake.llm.toxicity import score_toxicity
 
@@ -85,3 +86,14 @@ def test_page_language_uses_every_kind_of_evidence(spark):
     assert len(got) == len(rows) and 0 <= got[103].score <= 1
     none = page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs.limit(0))
     assert none.where("lang is null").count() == len(rows)
+
+
+def test_markup_is_read_in_one_pass():
+    page = b'<!-- <html lang="xx"> --><HTML class=a\nlang = "FR">a<SCRIPT x>if (a<b) "</p>"</Script >b<style>c</style><!-- d > e -->f&amp;g<b>h</b> i < j'
+    assert visible(page).split() == [b"a", b"b", b"f", b"g", b"h", b"i", b"<", b"j"]
+    assert declared_language(page[25:]) == "fr" and declared_language(b"<html><p lang=de>") is None
+    began = time.process_time()
+    for broken in (b"<!-- ", b"<html ", b"<script>", b"<html lang=" + b" " * 99, b"&a", b"<"):
+        page = broken * (5_000_000 // len(broken))
+        visible(page), declared_language(page)
+    assert time.process_time() - began < 12
