@@ -7,7 +7,7 @@ so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.contamination import find_passages
@@ -15,33 +15,57 @@ from postlake.llm.line_quality import score_quality
 from postlake.llm.mixture import mix_sources
 from postlake.llm.passages import remove_repeats
 from postlake.llm.simhash import drop_near_copies
+from postlake.llm.words import word_array
 from postlake.session import work_dir
 from postlake.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and the other columns in one, so that these may have any name."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose lines read well."""
-    return score_quality(docs, read_table(spark, sf_dir, "labels")).where("score >= 0.7").select(*docs.columns)
+    return unpacked(score_quality(packed(docs), read_table(spark, sf_dir, "labels")).where("score >= 0.7"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    return unpacked(drop_near_copies(packed(docs)), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too; one made of such passages alone stays, empty."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(remove_repeats(packed(docs)), docs.columns).withColumn("n_chars", size)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    return find_passages(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    """Documents that share no passage with a benchmark item, not even one with a word changed."""
+    found = find_passages(packed(docs), read_table(spark, sf_dir, "benchmark"), slack=1)
+    return unpacked(found.where("n_hit = 0 and size(near_items) = 0"), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mix_sources(docs)
+    """Every document with ``taken``, how many of its words the training mix takes, and ``shards``, where they go.
+
+    These replace columns of the same names.
+    """
+    # Documents that share an id and a length are told apart by a number.
+    alike = Window.partitionBy("doc_id", "size").orderBy("order")
+    numbered = lambda rows: rows.withColumn("number", F.row_number().over(alike)).drop("order")
+    mixed = mix_sources(docs).select("doc_id", "size", "taken", "shards", F.col("taken").alias("order"))
+    words = F.size(word_array(F.coalesce("text", F.lit("")))).cast("long")
+    whole = packed(docs).withColumns({"size": words, "order": F.xxhash64("text")})
+    found, docs_of = numbered(mixed).alias("m"), numbered(whole).alias("d")
+    same = F.col("m.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("m.size") == F.col("d.size")) & (F.col("m.number") == F.col("d.number"))
+    columns = [F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns if c not in ("taken", "shards")]
+    return docs_of.join(found, same).select(*columns, "taken", "shards")
 
 
 STAGES = [
