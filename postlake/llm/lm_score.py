@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.tally import in_units, with_totals
+from postlake.llm.tally import in_units
 from postlake.llm.words import as_bytes, window_hashes, word_hashes
 
 
@@ -28,18 +28,28 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     a word that no other text holds counts as one occurrence.  The text's own n-grams are taken off
     the totals first, so rare text scores low even though the corpus holds it.
 
+    Texts are dealt to units of a few megabytes.  Each gives a row for every n-gram in
+    it, with its count; these are summed by hash, joined back and looked up where the
+    texts are scored.  Hashes of n-grams collide with probability 2**-64.
+
     Returns ``id_col, n_words, log_score`` (sum of natural logarithms) and
     ``mean_log_score`` (per word; null without words) for every row.  Null and
-    empty texts have no words and a sum of zero; copies raise each other's score.
+    empty texts have no words and a sum of zero; copies, repeated rows included, raise
+    each other's score; an empty table gives an empty result.
     """
-    units, bits = in_units(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text")
+    units, _ = in_units(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text")
 
-    def tally(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def explode(table: pa.Table) -> pa.Table:
         hashes, _, starts = grams(table, order)
         items, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        return np.concatenate([np.zeros(1, np.uint64), items]), np.concatenate([starts[-1:], counts])
+        # Hash zero, which no n-gram has, stands for all words.
+        items, counts = np.append(items, np.uint64(0)), np.append(counts, starts[-1])
+        unit = np.full(len(items), table["unit"][0].as_py())
+        return pa.table({"unit": unit, "hash": items.view(np.int64), "n": counts})
 
-    def use(table: pa.Table, total: np.ndarray) -> pa.Table:
+    def score_texts(table: pa.Table, found: pa.Table) -> pa.Table:
+        known = found["hash"].to_numpy().view(np.uint64)
+        total = found["total"].to_numpy()[np.argsort(known)]
         hashes, at, starts = grams(table, order)
         n = np.diff(starts)
         text_of = np.repeat(np.arange(len(n)), n)
@@ -67,5 +77,9 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                          "mean_log_score": pa.array([s / k if k else None for s, k in zip(sums, n)], pa.float64())})
 
     id_type = units.schema["id"].dataType.simpleString()
-    out = with_totals(units, bits, tally, use, f"id {id_type}, n_words long, log_score double, mean_log_score double")
+    exploded = units.groupBy("unit").applyInArrow(explode, "unit long, hash long, n long").repartition("hash")
+    totals = exploded.groupBy("hash").agg(F.sum("n").alias("total"))
+    found = exploded.join(totals.hint("merge"), "hash").select("unit", "hash", "total")
+    out = units.groupBy("unit").cogroup(found.groupBy("unit")).applyInArrow(
+        score_texts, f"id {id_type}, n_words long, log_score double, mean_log_score double")
     return out.withColumnRenamed("id", id_col)
