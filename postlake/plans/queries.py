@@ -471,7 +471,7 @@ def stream_dedup_posts_query(spark: SparkSession, d: str) -> DataFrame:
     session.use_utc(spark)
     w = session.work_dir(spark, "dedup")
     _await(state.start_dedup_posts(_messages(spark, d), f"{w}/sink", f"{w}/checkpoint"))
-    return spark.read.parquet(f"{w}/sink")
+    return state.dedup_posts(spark, f"{w}/sink")
 
 
 def stream_author_sessions_query(spark: SparkSession, d: str) -> DataFrame:

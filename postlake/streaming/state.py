@@ -115,6 +115,12 @@ def start_dedup_posts(messages: DataFrame, sink: str, checkpoint: str,
     )
 
 
+def dedup_posts(spark: SparkSession, sink: str) -> DataFrame:
+    """The deduplicated posts; one delivered with dates far apart is in the sink twice and comes out once."""
+    row = F.min(F.struct("date", "username", "text")).alias("p")
+    return spark.read.parquet(sink).groupBy("id").agg(row).select("id", "p.username", "p.text", "p.date")
+
+
 # ------------------------------------------------------------------ author sessions
 
 def start_author_sessions(messages: DataFrame, posts_root: str, checkpoint: str, trigger: dict | None = None):

@@ -125,6 +125,13 @@ def test_post_exactly_eight_days_late_is_kept(spark, scratch):
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/p").collect()) == [1, 2]
 
 
+def test_post_with_two_dates_appears_once(spark, scratch):
+    for offset, date in enumerate(("2024-01-20 10:00:00+00:00", "2024-03-20 10:00:00+00:00")):
+        _posts(spark, f"{scratch}/m", [(offset, 1, "a", date)])
+        state.start_dedup_posts(stream_messages(spark, f"{scratch}/m"), f"{scratch}/p", f"{scratch}/ck").awaitTermination()
+    assert [r.id for r in state.dedup_posts(spark, f"{scratch}/p").collect()] == [1]
+
+
 def test_long_chain_is_one_community(spark):
     links = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert connected_components(links).select("community", "size").distinct().collect() == [(1, 400)]
