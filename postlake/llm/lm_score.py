@@ -48,13 +48,13 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         return pa.table({"unit": unit, "hash": items.view(np.int64), "n": counts})
 
     def score_texts(table: pa.Table, found: pa.Table) -> pa.Table:
-        known = found["hash"].to_numpy().view(np.uint64)
-        total = found["total"].to_numpy()[np.argsort(known)]
         hashes, at, starts = grams(table, order)
         n = np.diff(starts)
         text_of = np.repeat(np.arange(len(n)), n)
+        items, item, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        total = np.append(starts[-1], counts)
+        total[np.searchsorted(np.append(np.uint64(0), items), found["hash"].to_numpy().view(np.uint64))] = found["total"].to_numpy()
         everything = float(total[0])
-        _, item = np.unique(np.concatenate(hashes), return_inverse=True)
         others, begin = [], 0
         for h, p in zip(hashes, at):
             mine = item[begin:begin + len(h)]
@@ -79,7 +79,8 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     id_type = units.schema["id"].dataType.simpleString()
     exploded = units.groupBy("unit").applyInArrow(explode, "unit long, hash long, n long").repartition("hash")
     totals = exploded.groupBy("hash").agg(F.sum("n").alias("total"))
-    found = exploded.join(totals.hint("merge"), "hash").select("unit", "hash", "total")
+    # What no other unit holds need not come back: its total is the unit's own count.
+    found = exploded.join(totals.hint("merge"), "hash").where("total > n").select("unit", "hash", "total")
     out = units.groupBy("unit").cogroup(found.groupBy("unit")).applyInArrow(
         score_texts, f"id {id_type}, n_words long, log_score double, mean_log_score double")
     return out.withColumnRenamed("id", id_col)
