@@ -77,10 +77,10 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                          "mean_log_score": pa.array([s / k if k else None for s, k in zip(sums, n)], pa.float64())})
 
     id_type = units.schema["id"].dataType.simpleString()
-    exploded = units.groupBy("unit").applyInArrow(explode, "unit long, hash long, n long").repartition("hash")
+    exploded = units.groupBy("unit").applyInArrow(explode, "unit long, hash long, n long").where("hash is not null and n is not null").repartition("hash")
     totals = exploded.groupBy("hash").agg(F.sum("n").alias("total"), F.count("unit").alias("units"))
     # What no other unit holds need not come back: its total is the unit's own count.
-    # Both sides of the join read the same columns, so that the rows are shuffled once.
+    # Both sides of the join read the same columns through the same filter, so that Spark shuffles the rows once.
     found = exploded.join(totals.hint("merge"), "hash").where("units > 1 and total > n").select("unit", "hash", "total")
     out = units.groupBy("unit").cogroup(found.groupBy("unit")).applyInArrow(
         score_texts, f"id {id_type}, n_words long, log_score double, mean_log_score double")
