@@ -27,6 +27,9 @@ from postlake.sources.files import matching
 #: Every so many changes the log repeats all live folders, so that a reader opens few files.
 FULL_EVERY = 50
 
+#: How many tasks Spark lists folders with: by default one for each, which takes longer than the listing.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -138,7 +141,12 @@ def read_folders(spark: SparkSession, root: str, folders: Iterable[str], schema:
     paths = [f"{root.rstrip('/')}/{f}" for f in sorted(folders)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
 
 
 def value(folder: str, part: str) -> str:
