@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,10 @@ def lexicon_model_factory() -> Callable[[np.ndarray], np.ndarray]:
     return predict
 
 
+def _text_key(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("text_key")
+
+
 def classify(
     serving: DataFrame,
     make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
@@ -74,15 +78,16 @@ def classify(
     """``id, sentiment``: the model's top label for each row's first 512 cleaned characters.
 
     The text is cut in the JVM before it crosses to Python, so no row ships
-    more than 512 characters to the model.
+    more than 512 characters to the model.  Each different text reaches the model
+    once; its label goes back to all rows that have it by the text's hash.
     """
     mod = getattr(make_model, "__module__", None)
     if mod in sys.modules:
         ship_module(mod)
     predict = predict_batch_udf(make_model, return_type=T.StringType(), batch_size=batch_size)
-    return serving.select("id", model_text("cleaned_text").alias("model_text")).select(
-        "id", predict("model_text").alias("sentiment")
-    )
+    texts = serving.select(model_text("cleaned_text").alias("model_text")).distinct()
+    labels = texts.select(_text_key("model_text"), predict("model_text").alias("sentiment"))
+    return serving.select("id", _text_key(model_text("cleaned_text"))).join(labels, "text_key").select("id", "sentiment")
 
 
 def training_pipeline(text_col: str = "cleaned_text", label_col: str = "sentiment") -> Pipeline:
