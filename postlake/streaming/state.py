@@ -1,16 +1,18 @@
 """Stateful streams over the topic: counts, deduplication, sessions, label upserts, cleaning.
 
 State lives in each query's checkpoint, so a restart resumes where it stopped
-and no message is counted twice.  Where the published result is a keyed
-table, each micro-batch writes its changed keys under its own batch id; a
-replayed batch rewrites the same folder, and readers keep the newest version
-of each key.
+and no message is counted twice.  It grows with the posts, so executors keep it on
+disk and not in memory.  Running counts are published as a log of changed
+keys, of which readers keep the newest version; see :func:`add_changes`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlake.functions.text import clean_text, lexicon_score, model_text, remove_stopwords, score_label
 from postlake.functions.times import parse_event_time
@@ -18,7 +20,7 @@ from postlake.operators.merge import apply_updates, as_stored
 from postlake.operators.messages import with_status
 from postlake.operators.posts import CLEANED_COLUMNS, clean_rows
 from postlake.schemas import RAW_POST, SENTIMENT_UPDATE, STORED_SENTIMENT
-from postlake.sources import keyed, lake, topic
+from postlake.sources import commits, keyed, lake, topic
 
 # Posts arrive up to about a week after they were written.
 # Spark drops rows at the watermark itself, so it lies beyond the eight days that must be kept.
@@ -33,23 +35,55 @@ def usable_messages(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "ok").withColumn("ts", parse_event_time("date"))
 
 
-def _changelog_writer(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{root}/batch={batch_id}"
-        )
-    return write
+def _state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, unless the session names another store."""
+    store = "spark.sql.streaming.stateStore"
+    if spark.conf.get(f"{store}.providerClass").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(changes: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
     """Newest version of every key in a per-batch changelog (largest batch id wins)."""
     best = F.max(F.struct("batch_id", *[c for c in changes.columns if c not in keys and c != "batch_id"]))
-    out = changes.groupBy(*keys).agg(best.alias("b"))
-    return out.select(*keys, "b.*").drop("batch_id")
+    out = changes.groupBy(*keys).agg(best.alias("b")).select(*keys, "b.*")
+    return out if keep_batch else out.drop("batch_id")
+
+
+def add_changes(batch: DataFrame, batch_id: int, root: str, keys: list[str], schema: str, writer: str) -> None:
+    """Add a batch of changed keys to the log of changes below ``root``.
+
+    Every tenth batch also takes in the nine before it, every hundredth the ninety-nine
+    before it and so on, and keeps each key's newest version.  So readers open few
+    folders, and a row is written again only once per power of ten.  A replayed
+    batch runs again, as its state needs, but joins the log once.
+    """
+    span = 1
+    while (batch_id + 1) % (span * 10) == 0:
+        span *= 10
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    def change(now: commits.Snapshot) -> tuple[list[str], list[str]]:
+        old = [f for f in now.live if batch_id - span < int(commits.value(f, "write").partition("-")[0]) < batch_id]
+        merged = latest_per_key(rows.unionByName(read_changes(rows.sparkSession, root, old, schema)), keys, keep_batch=True) if old else rows
+        return commits.put(merged, root, [], mark=f"{batch_id}-"), old
+
+    if not commits.commit(batch.sparkSession, root, change, writer, batch_id):
+        commits.put(rows, root, [], mark="replayed-")
+
+
+def read_changes(spark: SparkSession, root: str, folders: Iterable[str], schema: str) -> DataFrame:
+    """The rows in some folders of a log of changes."""
+    whole = StructType.fromDDL(f"{schema}, batch_id long")
+    return commits.read_folders(spark, root, folders, whole).select(*whole.names)
 
 
 # ------------------------------------------------------------------ keyword-hour counts
 
+HOUR_KEYS = ["keyword", "window_start", "id"]
+HOUR_COUNTS = "keyword string, window_start timestamp, id long, deliveries long"
+
+
 def start_keyword_hour_counts(messages: DataFrame, changes_root: str, checkpoint: str,
                               trigger: dict | None = None):
     """Per (keyword, event hour, post) delivery counts, published as updated rows each trigger.
@@ -57,6 +91,7 @@ def start_keyword_hour_counts(messages: DataFrame, changes_root: str, checkpoint
     Keying the state by post as well makes the distinct-post count exact.  No
     watermark: a post weeks late still counts.
     """
+    _state_on_disk(messages.sparkSession)
     msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("keyword").isNotNull() & F.col("ts").isNotNull()
     )
@@ -64,14 +99,15 @@ def start_keyword_hour_counts(messages: DataFrame, changes_root: str, checkpoint
         F.count(F.lit(1)).alias("deliveries")
     )
     return (
-        counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(changes_root))
+        counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: add_changes(
+            batch, batch_id, changes_root, HOUR_KEYS, HOUR_COUNTS, f"counts {checkpoint}"))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
 def keyword_hour_counts(spark: SparkSession, changes_root: str) -> DataFrame:
-    changes = spark.read.parquet(changes_root)
-    latest = latest_per_key(changes, ["keyword", "window_start", "id"])
+    changes = read_changes(spark, changes_root, commits.snapshot(spark, changes_root).live, HOUR_COUNTS)
+    latest = latest_per_key(changes, HOUR_KEYS)
     return latest.groupBy("keyword", "window_start").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("posts")
     )
@@ -82,6 +118,7 @@ def keyword_hour_counts(spark: SparkSession, changes_root: str) -> DataFrame:
 def start_sentiment_counts(messages: DataFrame, stop_words: list[str], sink: str,
                            checkpoint: str, trigger: dict | None = None):
     """First sighting of every (keyword, label, post), appended exactly once to a file sink."""
+    _state_on_disk(messages.sparkSession)
     msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("keyword").isNotNull()
     )
@@ -104,6 +141,7 @@ def sentiment_counts(spark: SparkSession, sink: str) -> DataFrame:
 def start_dedup_posts(messages: DataFrame, sink: str, checkpoint: str,
                       trigger: dict | None = None):
     """Emit each post once; dedup state is bounded by a nine-day event-time watermark."""
+    _state_on_disk(messages.sparkSession)
     msgs = usable_messages(messages).where(
         F.col("id").isNotNull() & F.col("ts").isNotNull()
     )

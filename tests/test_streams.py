@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from postlake.functions.text import stop_word_list
+from postlake.functions.times import parse_event_time
 from postlake.operators.merge import apply_updates
 from postlake.operators.messages import with_status
 from postlake.operators.posts import clean_rows
 from postlake.schemas import SENTIMENT
-from postlake.sources import keyed, lake
+from postlake.sources import commits, keyed, lake
 from postlake.streaming import state
 from postlake.sources.topic import stream_messages
 from postlake.streaming.landing import land_messages, read_ingest_counts
@@ -78,14 +80,26 @@ def test_clean_stream_equals_backfill(spark, sf0001, scratch):
     assert _rows(got) == _rows(clean_rows(raw, words))
 
 
-def test_keyword_hour_counts_equal_batch(spark, sf0001, scratch):
+def test_keyword_hour_counts_equal_batch_after_restarts_and_a_replay(spark, sf0001, scratch):
     msgs = read_table(spark, sf0001, "post_messages")
-    _split(msgs, f"{scratch}/topic", 3)
-    q = state.start_keyword_hour_counts(stream_messages(spark, f"{scratch}/topic", 1), f"{scratch}/changes", f"{scratch}/ck")
-    q.awaitTermination()
-    got = state.keyword_hour_counts(spark, f"{scratch}/changes")
+    changes = f"{scratch}/changes"
+
+    def run():
+        state.start_keyword_hour_counts(stream_messages(spark, f"{scratch}/topic", 1), changes, f"{scratch}/ck").awaitTermination()
+
+    part = F.pmod(F.hash("kafka_offset"), F.lit(12))
+    for parts in (range(0, 10), range(10, 12)):
+        for i in parts:
+            msgs.where(part == i).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        run()
+        # Made up for the test: a stop after the last batch was published, but before Spark noted it as done.
+        for note in (f"{scratch}/ck/commits/{parts[-1]}", f"{scratch}/ck/commits/.{parts[-1]}.crc"):
+            os.remove(note)
+        run()
+    assert len(commits.snapshot(spark, changes).live) == 3
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    got = state.keyword_hour_counts(spark, changes)
     ok = with_status(msgs).where("status = 'ok' and id is not null and keyword is not null")
-    from postlake.functions.times import parse_event_time
     ok = ok.withColumn("window_start", F.date_trunc("hour", parse_event_time("date"))).where("window_start is not null")
     want = ok.groupBy("keyword", "window_start").agg(F.count(F.lit(1)).alias("deliveries"),
                                                      F.countDistinct("id").alias("posts"))
