@@ -12,7 +12,9 @@ threshold, so returned similarities are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.graph import connected_components
@@ -21,6 +23,8 @@ from postlake.session import checkpoint_root
 BANDS = 16
 ROWS = 6
 MIN_TOKENS = 5
+#: When groups are sought, so many sets of a bucket are compared with all others in it.
+FIRST = 4
 
 
 def token_sets(posts: DataFrame, text: str = "cleaned_text") -> DataFrame:
@@ -29,28 +33,37 @@ def token_sets(posts: DataFrame, text: str = "cleaned_text") -> DataFrame:
     return posts.select("id", toks.alias("tokens")).where(F.size("tokens") >= MIN_TOKENS)
 
 
-def _minhashes(tokens: str, n: int):
-    return [F.array_min(F.transform(F.col(tokens), lambda t, s=s: F.xxhash64(t, F.lit(s)))) for s in range(n)]
+def _minhash(tokens: str, seed: int) -> Column:
+    return F.array_min(F.transform(tokens, lambda t: F.xxhash64(t, F.lit(seed))))
 
 
-def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
-    """``sig_a < sig_b, similarity``: different token sets alike by ``threshold``, of ``sig, tokens``."""
+def signed_sets(sets: DataFrame, values: int) -> DataFrame:
+    """``sig, tokens, mh``: each different token set of ``sig, tokens`` once, with so many MinHash values."""
     reps = sets.groupBy("sig").agg(F.first("tokens").alias("tokens"))
-    mh = reps.select("sig", "tokens", F.array(*_minhashes("tokens", bands * rows)).alias("mh"))
-    banded = mh.select(
-        "sig",
-        F.posexplode(F.array(*[F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])).alias(
-            "band", "bucket"),
-    )
-    cand = (
+    return reps.select("sig", "tokens", F.array(*[_minhash("tokens", seed) for seed in range(values)]).alias("mh"))
+
+
+def in_buckets(signed: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``sig, band, bucket``: sets share a bucket if all values of the band are equal."""
+    buckets = F.array(*[F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])
+    return signed.select("sig", F.posexplode(buckets).alias("band", "bucket"))
+
+
+def pairs_in_buckets(banded: DataFrame) -> DataFrame:
+    """``sig_a < sig_b``: all pairs that share a bucket."""
+    return (
         banded.alias("x").join(banded.alias("y"), ["band", "bucket"])
         .where(F.col("x.sig") < F.col("y.sig"))
         .select(F.col("x.sig").alias("sig_a"), F.col("y.sig").alias("sig_b"))
-        .distinct()
     )
-    toks = reps.select("sig", "tokens")
+
+
+def alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``sig_a, sig_b, similarity`` of the pairs whose sets are alike by ``threshold``, each once."""
+    toks = sets.select("sig", "tokens")
     return (
-        cand.join(toks.withColumnRenamed("sig", "sig_a").withColumnRenamed("tokens", "ta"), "sig_a")
+        pairs.select("sig_a", "sig_b").distinct()
+        .join(toks.withColumnRenamed("sig", "sig_a").withColumnRenamed("tokens", "ta"), "sig_a")
         .join(toks.withColumnRenamed("sig", "sig_b").withColumnRenamed("tokens", "tb"), "sig_b")
         .select("sig_a", "sig_b",
                 (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("similarity"))
@@ -58,6 +71,40 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> Da
     )
 
 
+def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``sig_a < sig_b, similarity``: different token sets alike by ``threshold``, of ``sig, tokens``."""
+    signed = signed_sets(sets, bands * rows)
+    return alike(pairs_in_buckets(in_buckets(signed, bands, rows)), signed, threshold)
+
+
+def group_links(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``a, b``: links between similar token sets, enough to join each group but not all its pairs.
+
+    Every set is compared with the first ``FIRST`` sets of its buckets, in an order that
+    differs by band.  Sets in larger buckets that are like none of those go on in smaller
+    buckets, split by one more MinHash value each time.  So the comparisons grow with
+    the sets, however many varied copies a text has.
+    """
+    signed = signed_sets(sets, bands * rows).checkpoint()
+    left, links = in_buckets(signed, bands, rows), []
+    order = Window.partitionBy("band", "bucket").orderBy(F.xxhash64("sig", "band"), "sig")
+    for step in range(bands * rows - rows):
+        left = left.checkpoint()
+        first = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST).withColumnRenamed("sig", "first")
+        pairs = left.join(first, ["band", "bucket"]).where("sig != first").select(
+            F.least("sig", "first").alias("sig_a"), F.greatest("sig", "first").alias("sig_b"))
+        found = alike(pairs, signed, threshold).select("sig_a", "sig_b").checkpoint()
+        links.append(found)
+        full = first.where(F.col("place") == FIRST).select("band", "bucket")
+        linked = found.select(F.explode(F.array("sig_a", "sig_b")).alias("sig")).distinct()
+        value = F.element_at("mh", (F.col("band") * rows + rows + step) % (bands * rows) + 1)
+        left = left.join(full, ["band", "bucket"], "left_semi").join(linked, "sig", "left_anti").join(signed.select("sig", "mh"), "sig").select(
+            "sig", "band", F.xxhash64("bucket", value).alias("bucket"))
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, links).toDF("a", "b")
+
+
 def near_duplicates(posts: DataFrame, threshold: float = 0.6, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``id_a < id_b`` pairs of posts whose token-set Jaccard similarity is at least ``threshold``.
 
@@ -85,12 +132,12 @@ def near_duplicate_groups(posts: DataFrame, threshold: float = 0.8, bands: int =
 
     Equal token sets always share a group; others do when steps of at least
     ``threshold`` similarity lead from one to the other.  The search runs over
-    different token sets, so the rows grow with the posts and not with their pairs.
+    different token sets and links each to a few others, so the rows grow with the
+    posts and not with their pairs.
     """
     checkpoint_root(posts.sparkSession)
     sets = token_sets(posts).withColumn("sig", F.xxhash64("tokens")).checkpoint()
-    links = similar_sets(sets, threshold, bands, rows).select(F.col("sig_a").alias("a"), F.col("sig_b").alias("b"))
-    of = connected_components(links).select(F.col("user").alias("sig"), "community")
+    of = connected_components(group_links(sets, threshold, bands, rows)).select(F.col("user").alias("sig"), "community")
     named = sets.join(of, "sig", "left").select("id", F.coalesce("community", "sig").alias("community"))
     groups = named.groupBy("community").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("posts")).where("posts > 1")
     return named.join(groups, "community").select("id", "group_id", "posts")
