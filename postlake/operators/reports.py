@@ -147,8 +147,8 @@ def deliveries_per_post(raw: DataFrame) -> DataFrame:
     whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     return whole.withColumn("ingest_hour", ingest_hour_start()).groupBy("id").agg(
         F.sum("n").cast("bigint").alias("deliveries"),
-        F.countDistinct("keyword").alias("keywords"),
-        F.countDistinct("ingest_hour").alias("ingest_hours"),
+        F.size(F.collect_set("keyword")).cast("bigint").alias("keywords"),
+        F.size(F.collect_set("ingest_hour")).cast("bigint").alias("ingest_hours"),
         F.min("ingest_hour").alias("first_ingest"),
         F.max("ingest_hour").alias("last_ingest"),
         F.sum(F.col("n") - 1).cast("bigint").alias("exact_repeats"),
