@@ -12,7 +12,7 @@ from postlake.session import checkpoint_root
 
 #: Multipliers of the index permutations: primes above any block count here, so they share no factor with it.
 PRIMES = (999999999999989, 999999999999947, 999999999999883, 999999999999877, 999999999999827)
-#: Texts and slots that are numbered together in one group.
+#: Texts that are numbered together in one group, and slots that are listed together.
 TEXTS, SLOTS = 2_000, 50_000
 
 
@@ -55,26 +55,53 @@ def block_length(most: int) -> Column:
     return F.greatest(F.lit(1), F.least(F.lit(most), F.floor(F.least("source_size", "target") / 100))).cast("long")
 
 
-def draw_blocks(sources: DataFrame, shard_words: int, seed: int) -> DataFrame:
+def draw_counts(sources: DataFrame, shards: int, draws: int, seed: int) -> DataFrame:
+    """``no, shard, drawn``: how often each output shard draws each source of ``no, target``.
+
+    Every shard makes ``draws`` draws, each of a source with a chance in proportion to its
+    target, so that the counts in a shard are multinomial.
+    """
+    total, n = sources.agg(F.sum("target"), F.count(F.lit(1))).first()
+    order = Window.orderBy("no")
+    share = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.lit(total or 1.0)
+    upto = F.when(F.lead("no").over(order).isNull(), 1.0).otherwise(F.least(share, F.lit(1.0)))
+    spans = sources.where("target > 0").select("no", upto.alias("upto")).withColumn("above", F.lag("upto", 1, 0.0).over(order))
+    # Draws meet only the sources in their part of the range from 0 to 1; there are as many parts as sources.
+    part = lambda at: F.least(F.floor(at * n), F.lit(n - 1))
+    spans = spans.select("no", "upto", "above", F.explode(F.sequence(part(F.col("above")), part(F.col("upto")))).alias("part"))
+    at = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = sources.sparkSession.range(shards * draws if total else 0).select(F.floor(F.col("id") / draws).alias("shard"), at.alias("at"))
+    return drawn.withColumn("part", part(F.col("at"))).join(spans, "part").where(
+        "at >= above and at < upto").groupBy("no", "shard").agg(F.count(F.lit(1)).alias("drawn"))
+
+
+def draw_blocks(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> DataFrame:
     """``no, shard, slot, block``: the blocks that each output shard takes.
 
     A source has as many slots as blocks of its mean length fit its target; the
-    last block may be short.  Each slot falls to a shard at random, so that the
-    sources' counts in a shard are multinomial, with the sources' totals held to
-    their targets.  Slots run through a permutation of the source's blocks, and
-    through a new one when all have been taken.
+    last block may be short.  Each shard draws how much it takes of every source,
+    and a source's slots are shared out in proportion to these counts, one shard
+    after the other, which holds its total to the target.  A source that no shard
+    draws goes to one of them whole.  Slots run through a permutation of the
+    source's blocks, and through a new one when all have been taken.
     """
     blocks = F.ceil(F.col("source_size") / F.col("length")).cast("long")
     slots = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
     total = sources.agg(F.sum("target")).first()[0] or 0
-    shards = math.ceil(total / shard_words) or 1
-    parts = sources.withColumns({"slots": slots, "blocks": blocks}).where("slots > 0").select(
-        "no", "slots", "blocks", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(SLOTS))).alias("first"))
-    every = parts.repartition("no", "first").select("no", "blocks", F.explode(
-        F.sequence("first", F.least(F.col("first") + SLOTS, "slots") - 1)).alias("slot"))
+    shards = math.ceil(total / (block * shard_blocks)) or 1
+    counts = draw_counts(sources, shards, math.ceil(total / shards / block), seed)
+    whole = Window.partitionBy("no")
+    upto = F.sum("drawn").over(whole.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+    slot = lambda drawn: F.floor(F.col("slots") * drawn / F.sum("drawn").over(whole)).cast("long")
+    shares = sources.withColumns({"slots": slots, "blocks": blocks}).where("slots > 0").join(counts, "no", "left").withColumns({
+        "shard": F.coalesce("shard", F.pmod(F.xxhash64(F.lit(seed), "no"), F.lit(shards))), "drawn": F.coalesce("drawn", F.lit(1))})
+    shares = shares.select("no", "shard", "blocks", slot(upto - F.col("drawn")).alias("first"), slot(upto).alias("end")).where("first < end")
+    parts = shares.withColumn("first", F.explode(F.sequence("first", F.col("end") - 1, F.lit(SLOTS))))
+    every = parts.repartition("no", "first").select("no", "shard", "blocks", F.explode(
+        F.sequence("first", F.least(F.col("first") + SLOTS, "end") - 1)).alias("slot"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     return every.select(
-        "no", F.pmod(F.xxhash64(F.lit(seed), "no", "slot"), F.lit(shards)).alias("shard"), "slot",
+        "no", "shard", "slot",
         permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "no", turn)).alias("block"))
 
 
@@ -116,7 +143,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     sources = targets(sizes, weights, most).withColumn("length", block_length(block)).checkpoint()
     sized = sizes.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     texts = lay_out(sized.where("size > 0"))
-    times = draw_blocks(sources, block * shard_blocks, seed).groupBy("no", "block", "shard").agg(F.count(F.lit(1)).alias("times"))
+    times = draw_blocks(sources, block, shard_blocks, seed).groupBy("no", "block", "shard").agg(F.count(F.lit(1)).alias("times"))
     end, length = F.col("begin") + F.col("size"), F.col("length")
     pieces = texts.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("begin") / length), F.floor((end - 1) / length)))).withColumn(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from postlake.llm import contamination
 from postlake.llm.contamination import find_passages
 from postlake.llm.host_rules import host_verdicts
-from postlake.llm.mixture import mix_sources, permuted
+from postlake.llm.mixture import draw_counts, mix_sources, permuted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -178,6 +179,26 @@ def test_small_sources_come_near_their_targets(spark):
             assert x.taken == pytest.approx(x.target, rel=0.015, abs=0.5)
 
 
+def test_every_shard_draws_its_own_mix_of_sources(spark):
+    sources = spark.createDataFrame([(0, 100.0), (1, 300.0), (2, 0.0), (3, 600.0)], "no int, target double")
+    counts = defaultdict(dict)
+    for x in draw_counts(sources, 200, 500, 7).collect():
+        counts[x.shard][x.no] = x.drawn
+    assert len(counts) == 200 and all(sum(c.values()) == 500 for c in counts.values())
+    for no, share in ((0, 0.1), (1, 0.3), (3, 0.6)):
+        drawn = [c.get(no, 0) for c in counts.values()]
+        assert statistics.mean(drawn) == pytest.approx(500 * share, rel=0.03)
+        assert statistics.variance(drawn) == pytest.approx(500 * share * (1 - share), rel=0.35)
+    assert not any(2 in c for c in counts.values())
+
+
+def test_shards_are_alike_in_size(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', 300) as text", "concat('s', id % 2) as source")
+    shards = mix_sources(docs, shard_blocks=50).select(F.explode("shards").alias("s")).groupBy("s.shard").agg(F.sum("s.words").alias("n"))
+    sizes = [x.n for x in shards.collect()]
+    assert len(sizes) == 94 and max(sizes) < 1.1 * 50 * 256 and min(sizes) > 0.9 * 50 * 256
+
+
 def test_permutation_holds_for_small_and_very_large_sources(spark):
     for n in (1, 2, 257):
         out = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5).cast("long")).alias("to")).collect()
