@@ -9,7 +9,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.similarity import BANDS, FIRST, ROWS, group_links, near_duplicate_groups, near_duplicates, token_sets
+from postlake.operators.similarity import (
+    BANDS,
+    FIRST,
+    ROWS,
+    group_links,
+    in_buckets,
+    near_duplicate_groups,
+    near_duplicates,
+    pairs_in_buckets,
+    token_sets,
+)
 
 
 def _campaigns():
@@ -72,5 +82,18 @@ def test_links_grow_with_the_posts_and_not_with_their_pairs(spark, scratch):
     assert near_duplicate_groups(posts).select("group_id", "posts").distinct().collect() == [(0, 2000)]
 
 
+def test_sets_that_meet_by_chance_are_dropped_where_they_meet(spark):
+    # Made up for the test: posts of few different words, which often share a bucket but are seldom alike.
+    draw = random.Random(3)
+    texts = [" ".join(draw.sample([f"w{i}" for i in range(40)], 12)) for _ in range(1500)]
+    sets = token_sets(spark.createDataFrame(list(enumerate(texts)), "id long, cleaned_text string")).withColumnRenamed("id", "sig")
+    words = [frozenset(t.split()) for t in texts]
+    banded = in_buckets(sets, BANDS, 2).persist()
+    kept = {(r.sig_a, r.sig_b) for r in pairs_in_buckets(banded, 0.6).collect()}
+    every = {(r.sig_a, r.sig_b) for r in pairs_in_buckets(banded, 0.0).collect()}
+    assert len(every) > 100_000 and len(kept) < len(every) / 50
+    assert {(a, b) for a, b in every if len(words[a] & words[b]) / len(words[a] | words[b]) >= 0.6} <= kept
+
+
 def test_no_posts_give_no_groups(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "id long, cleaned_text string")).count() == 0
