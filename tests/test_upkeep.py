@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlake.operators.merge import as_stored
 from postlake.operators.posts import clean_rows, serving_rows
 from postlake.plans import jobs, upkeep
+from postlake.plans.queries import in_small_files
 from postlake.schemas import RAW_POST, SENTIMENT, SERVING_POST
 from postlake.sources import commits, keyed, lake
 
@@ -29,6 +30,14 @@ def sources(spark, ids):
     return spark.createDataFrame([(i, ("a",), "t", dt.datetime(2024, 3, 9)) for i in ids], SOURCE)
 
 
+def test_hours_of_many_small_files_are_spread_over_the_tasks(spark):
+    raw = spark.createDataFrame([raw_row(k, day=1 + k % 20, hour=k // 20 % 10) for k in range(6000)], RAW_POST)
+    dealt = in_small_files(raw).withColumn("task", F.spark_partition_id())
+    assert rows(dealt.drop("task")) == rows(raw)
+    assert {r.n for r in dealt.groupBy("day", "hour").agg(F.count_distinct("task").alias("n")).collect()} == {3}
+    assert max(r["count"] for r in dealt.groupBy("task").count().collect()) < 6000 / 8
+
+
 def test_compaction_merges_small_files_once(spark, scratch):
     made = [raw_row(k % 50, hour=k % 3, text="word " * 40 if k % 3 else None) for k in range(600)]
     df = spark.createDataFrame(made, RAW_POST)
