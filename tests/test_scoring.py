@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 
-from postlake.operators.sentiment import classify
+from postlake.operators.sentiment import apply_classifier, classify, train_classifier
 
 
 def test_each_different_text_reaches_the_model_once(spark, scratch):
@@ -26,3 +26,17 @@ def test_each_different_text_reaches_the_model_once(spark, scratch):
     assert got == {i: f"{len(t)}{t[-1:]}" for i, t in enumerate(cut)}
     seen = [line for f in Path(scratch).iterdir() for line in f.read_text().split("\n")[:-1]]
     assert sorted(seen) == sorted(set(cut))
+
+
+def test_training_sends_only_terms_that_can_get_a_weight(spark):
+    # Made up for the test: ratings follow one word among many rare ones.
+    mood = {"positive": "glad", "negative": "sad", "neutral": "plain"}
+    rated = spark.createDataFrame(
+        [(f"{mood[s]} both rare{k}a{s} rare{k}b{s}", s) for k in range(1000) for s in mood], "cleaned_text string, sentiment string")
+    model = train_classifier(rated)
+    assert model.stages[-1].numFeatures < 200
+    posts = spark.createDataFrame([(1, "glad"), (2, "so sad"), (3, "plain new words"), (4, None)], "id long, cleaned_text string")
+    labels = {r.id: r.sentiment for r in apply_classifier(model, posts).collect()}
+    assert [labels[k] for k in (1, 2, 3)] == list(mood) and labels[4] in mood
+    empty = train_classifier(spark.createDataFrame([("", "positive"), ("", "positive"), ("", "negative")], "cleaned_text string, sentiment string"))
+    assert apply_classifier(empty, posts).where("sentiment = 'positive'").count() == 4
