@@ -9,10 +9,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.operators import similarity
 from postlake.operators.similarity import (
     BANDS,
     FIRST,
     ROWS,
+    alike,
     group_links,
     in_buckets,
     near_duplicate_groups,
@@ -82,6 +84,18 @@ def test_links_grow_with_the_posts_and_not_with_their_pairs(spark, scratch):
     assert near_duplicate_groups(posts).select("group_id", "posts").distinct().collect() == [(0, 2000)]
 
 
+def test_later_steps_read_only_the_sets_that_go_on(spark, scratch, monkeypatch):
+    # Made up for the test: posts that share a bucket but are not alike, among many that meet no other.
+    draw = random.Random(4)
+    texts = [" ".join(draw.sample([f"w{i}" for i in range(12)], 5)) for _ in range(700)]
+    texts += [" ".join(f"r{draw.randrange(10**9)}" for _ in range(8)) for _ in range(3000)]
+    sets = token_sets(spark.createDataFrame(list(enumerate(texts)), "id long, cleaned_text string")).withColumn("sig", F.xxhash64("tokens"))
+    read = []
+    monkeypatch.setattr(similarity, "alike", lambda pairs, sets, t: read.append(sets.count()) or alike(pairs, sets, t))
+    group_links(sets, 0.8, 4, 2)
+    assert read[0] > 3000 and len(read) > 1 and max(read[1:]) < 700
+
+
 def test_sets_that_meet_by_chance_are_dropped_where_they_meet(spark):
     # Made up for the test: posts of few different words, which often share a bucket but are seldom alike.
     draw = random.Random(3)
