@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from postlake.functions.messages import STATUSES
-from postlake.functions.text import clean_text, model_text, normalise_stop_words, remove_stopwords
+from postlake.functions.text import MENTION_PATTERN, NON_LETTER_PATTERN, clean_text, model_text, normalise_stop_words, remove_stopwords
 from postlake.functions.times import format_event_time, parse_event_time
 from postlake.operators.merge import apply_updates, label_changes
 from postlake.operators.messages import encode_messages, with_status
@@ -38,6 +39,26 @@ def test_clean_text_cases(spark):
         assert r.got == r.want
 
 
+def test_only_ascii_letters_and_white_space_stay(spark):
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kept = spark.createDataFrame([(every,)], "t string").select(F.regexp_replace("t", NON_LETTER_PATTERN, "")).first()[0]
+    assert kept == "".join(c for c in map(chr, range(128)) if c.isalpha() or c in " \t\n\x0b\f\r")
+
+
+def test_dropping_other_characters_takes_about_as_long_as_dropping_mentions(spark):
+    texts = spark.range(0, 40_000, 1, 4).select(F.concat(F.repeat(F.lit("harga bbm naik di kota "), 20), "id").alias("t"))
+
+    def seconds(pattern):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.select(F.regexp_replace("t", pattern, "")).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(NON_LETTER_PATTERN) < 6 * seconds(MENTION_PATTERN)
+
+
 def test_remove_stopwords_whole_tokens(spark):
     words = normalise_stop_words(["yang", "dan ", "Di", "di", "", None])
     assert words == ["dan", "di", "yang"]
