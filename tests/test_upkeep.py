@@ -97,6 +97,23 @@ def test_purge_removes_deleted_posts_everywhere_also_after_a_failed_run(spark, s
     assert upkeep.purge_deleted_posts(spark, sources(spark, [1, 2]), *names).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 10])
+def test_few_deleted_posts_are_found_without_a_shuffle_of_the_lake(spark, scratch, monkeypatch, capsys, few):
+    made = [raw_row(k % 9, hour=k % 3) for k in range(90)] + [raw_row(None)]
+    lake.write_raw(spark.createDataFrame(made, RAW_POST), scratch, "landed")
+    real = lake.put_raw
+    monkeypatch.setattr(commits, "FEW_IDS", few)
+    monkeypatch.setattr(lake, "put_raw", lambda rows, root: rows.explain() or real(rows, root))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lake.remove_raw(spark, scratch, spark.createDataFrame([(1,), (4,), (4,), (None,)], "id long"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("SortMergeJoin" in capsys.readouterr().out) == (few == 0)
+    assert rows(lake.read_raw_lake(spark, scratch)) == Counter(r for r in made if r[0] not in (1, 4))
+
+
 def test_refresh_equals_a_full_export_and_reports_each_change(spark, scratch):
     made = [raw_row(k, 10 + k % 2, text=f"text {'x' * (k % 7)}") for k in range(60)]
     _, cleaned, serving, _ = tables(spark, scratch, made)
