@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlake.operators.merge import as_stored
 from postlake.operators.posts import clean_rows, serving_rows
 from postlake.plans import jobs, upkeep
-from postlake.plans.queries import in_small_files
+from postlake.plans.queries import clean_ingest_day_query, in_small_files, refresh_serving_table_query
 from postlake.schemas import RAW_POST, SENTIMENT, SERVING_POST
 from postlake.sources import commits, keyed, lake
 
@@ -38,6 +38,24 @@ def test_hours_of_many_small_files_are_spread_over_the_tasks(spark):
     assert max(r["count"] for r in dealt.groupBy("task").count().collect()) < 6000 / 8
 
 
+def test_days_that_lie_together_in_the_input_are_cleaned_by_many_tasks(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame([raw_row(k, day=1 + k // 100) for k in range(2000)], RAW_POST).coalesce(1)
+    raw.write.parquet(f"{scratch}/raw_posts.parquet")
+    for name, column in (("source_posts", "id long"), ("stop_words", "word string")):
+        spark.createDataFrame([], column).write.parquet(f"{scratch}/{name}.parquet")
+    real, tasks = lake.put_cleaned, []
+
+    def put(cleaned, root):
+        tasks.append(cleaned.select(F.spark_partition_id().alias("task")).distinct().count())
+        return real(cleaned, root)
+
+    monkeypatch.setattr(lake, "put_cleaned", put)
+    clean_ingest_day_query(spark, scratch, dt.date(2024, 3, 7))
+    assert tasks.pop() > 1
+    refresh_serving_table_query(spark, scratch, dt.date(2024, 3, 19))
+    assert tasks[1] > 1
+
+
 def test_compaction_merges_small_files_once(spark, scratch):
     made = [raw_row(k % 50, hour=k % 3, text="word " * 40 if k % 3 else None) for k in range(600)]
     df = spark.createDataFrame(made, RAW_POST)
