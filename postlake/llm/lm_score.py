@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.tally import in_units
+from postlake.llm.tally import in_units, with_totals
 from postlake.llm.words import as_bytes, window_hashes, word_hashes
 
 
@@ -19,7 +19,7 @@ def grams(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarra
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                   order: int = 3, alpha: float = 0.4) -> DataFrame:
+                   order: int = 3, alpha: float = 0.4, turns: int = 3) -> DataFrame:
     """Stupid-backoff score of every text against the counts of all other texts.
 
     A word after a known history of up to ``order - 1`` words scores the count of
@@ -28,40 +28,43 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     a word that no other text holds counts as one occurrence.  The text's own n-grams are taken off
     the totals first, so rare text scores low even though the corpus holds it.
 
-    Texts are dealt to units of a few megabytes.  Each gives a row for every n-gram in
-    it, with its count; these are summed by hash, joined back and looked up where the
-    texts are scored.  Hashes of n-grams collide with probability 2**-64.
+    N-grams take several times the disk of their texts, so they are counted in
+    ``turns`` jobs, each for its part of all n-grams, which run when this is called.
+    More turns take less disk and more time; the result is the same.  Hashes of
+    n-grams collide with probability 2**-64.
 
     Returns ``id_col, n_words, log_score`` (sum of natural logarithms) and
     ``mean_log_score`` (per word; null without words) for every row.  Null and
     empty texts have no words and a sum of zero; copies, repeated rows included, raise
     each other's score; an empty table gives an empty result.
     """
-    units, _ = in_units(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text")
+    units, bits = in_units(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text")
 
-    def explode(table: pa.Table) -> pa.Table:
+    def tally(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         hashes, _, starts = grams(table, order)
         items, counts = np.unique(np.concatenate(hashes), return_counts=True)
         # Hash zero, which no n-gram has, stands for all words.
-        items, counts = np.append(items, np.uint64(0)), np.append(counts, starts[-1])
-        unit = np.full(len(items), table["unit"][0].as_py())
-        return pa.table({"unit": unit, "hash": items.view(np.int64), "n": counts})
+        return np.append(np.uint64(0), items), np.append(starts[-1], counts)
 
-    def score_texts(table: pa.Table, found: pa.Table) -> pa.Table:
+    def score_texts(table: pa.Table, total: np.ndarray) -> pa.Table:
         hashes, at, starts = grams(table, order)
         n = np.diff(starts)
         text_of = np.repeat(np.arange(len(n)), n)
-        items, item, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        total = np.append(starts[-1], counts)
-        total[np.searchsorted(np.append(np.uint64(0), items), found["hash"].to_numpy().view(np.uint64))] = found["total"].to_numpy()
         everything = float(total[0])
+        # In this order equal n-grams stand together, and those of one text next to each other.
+        items, holder = np.concatenate(hashes), text_of[np.concatenate(at)]
+        by = np.argsort(items, kind="stable")
+        items, holder = items[by], holder[by]
+        new = np.append(True, items[1:] != items[:-1])[:len(by)]
+        first = np.flatnonzero(new | np.append(True, holder[1:] != holder[:-1])[:len(by)])
+        own = np.diff(np.append(first, len(by)))
+        elsewhere = np.empty(len(by))
+        elsewhere[by] = total[np.cumsum(new)] - np.repeat(own, own)
         others, begin = [], 0
-        for h, p in zip(hashes, at):
-            mine = item[begin:begin + len(h)]
-            begin += len(h)
-            _, pair, own = np.unique(text_of[p] * np.int64(len(total)) + mine, return_inverse=True, return_counts=True)
+        for p in at:
             left = np.zeros(len(text_of))
-            left[p] = total[1 + mine].astype(np.float64) - own[pair]
+            left[p] = elsewhere[begin:begin + len(p)]
+            begin += len(p)
             others.append(left)
         outside = np.maximum(everything - n[text_of], 1.0)
         score = np.log(np.maximum(others[0], 1.0) / outside) + (order - 1) * np.log(alpha)
@@ -77,11 +80,6 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                          "mean_log_score": pa.array([s / k if k else None for s, k in zip(sums, n)], pa.float64())})
 
     id_type = units.schema["id"].dataType.simpleString()
-    exploded = units.groupBy("unit").applyInArrow(explode, "unit long, hash long, n long").where("hash is not null and n is not null").repartition("hash")
-    totals = exploded.groupBy("hash").agg(F.sum("n").alias("total"), F.count("unit").alias("units"))
-    # What no other unit holds need not come back: its total is the unit's own count.
-    # Both sides of the join read the same columns through the same filter, so that Spark shuffles the rows once.
-    found = exploded.join(totals.hint("merge"), "hash").where("units > 1 and total > n").select("unit", "hash", "total")
-    out = units.groupBy("unit").cogroup(found.groupBy("unit")).applyInArrow(
-        score_texts, f"id {id_type}, n_words long, log_score double, mean_log_score double")
+    out = with_totals(units, bits, tally, score_texts,
+                      f"id {id_type}, n_words long, log_score double, mean_log_score double", turns)
     return out.withColumnRenamed("id", id_col)

@@ -15,6 +15,9 @@ SPACE = " \t\n\x0b\f\r"
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
+#: Words of more bytes than this are hashed one by one.
+LONG_WORD = 64
+
 
 def word_array(text: Column) -> Column:
     """The words of a text: what stands between runs of ASCII white space."""
@@ -27,35 +30,6 @@ def as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered while the vocabulary stays small."""
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text starts (with the end last).
-
-    Words are runs of characters other than the ASCII white space that
-    ``bytes.split`` cuts at: space, tab, line feed, vertical tab, form feed and
-    carriage return.
-    """
-    known, parts, ends = WordHashes(), [], [0]
-    for text in texts:
-        words = text.split()
-        parts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
-        ends.append(ends[-1] + len(words))
-    return (np.concatenate(parts) if parts else np.empty(0, np.uint64)), np.array(ends, np.int64)
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of each hash over all of its bits, without merging any two."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -63,6 +37,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts`` in order, and where each text starts (with the end last).
+
+    Words are runs of characters other than ASCII white space.  They are hashed
+    together, eight bytes of each at a time; the few long ones one by one.
+    """
+    joined = b"".join([b" ", b" ".join(texts), b" ", bytes(8)])
+    data = np.frombuffer(joined, np.uint8)[:-8]
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    turns = np.flatnonzero(space[1:] != space[:-1]) + 1
+    begin, size = turns[::2], turns[1::2] - turns[::2]
+    eight = np.ndarray(len(data), "<u8", joined, strides=(1,))
+    found = mix(size.astype(np.uint64))
+    for done in range(0, LONG_WORD, 8):
+        left = np.flatnonzero(size > done) if done else slice(None)
+        unused = np.maximum(8 - (size[left] - done), 0).astype(np.uint64) * np.uint64(8)
+        found[left] = mix(found[left] ^ (eight[begin[left] + done] << unused))
+    for i in np.flatnonzero(size > LONG_WORD):
+        found[i] = xxhash.xxh64_intdigest(joined[begin[i]:begin[i] + size[i]])
+    ends = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return found, np.searchsorted(begin, ends + 1)
+
+
 def window_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rabin-Karp hashes of every window of ``width`` words inside one text.
 
